@@ -13,23 +13,31 @@ from intentlake.functions.scalars import scalar_struct
 from intentlake.operators.scores import psi_from_shares, psi_level
 
 
-def column_medians(df: DataFrame, columns, only_finite: bool = True) -> F.Column:
-    """Scalar struct of each column's exact median (mean of the middle two for even counts)."""
+def column_medians(df: DataFrame, columns, only_finite: bool = True) -> dict[str, float | None]:
+    """Each column's exact median (mean of the middle two for even counts).
+
+    Computed by one distributed exact-quantile job; only the medians (one
+    number per column) reach the driver, where they become literals.
+    """
     long = melt(df, [], columns)
     if only_finite:
         long = long.filter(finite("value"))
     else:
         long = long.filter(F.col("value").isNotNull())
     med = exact_quantiles(long, ["feature"], "value", [0.5])
-    one = med.agg(*[F.max(F.when(F.col("feature") == c, F.col("q_0"))).alias(c) for c in columns])
-    return scalar_struct(one)
+    found = {r["feature"]: r["q_0"] for r in med.collect()}
+    return {c: found.get(c) for c in columns}
+
 
+def _lit(v) -> F.Column:
+    return F.lit(None).cast("double") if v is None else F.lit(float(v))
 
-def impute(df: DataFrame, columns, strategy: str = "median", medians: F.Column | None = None) -> DataFrame:
+
+def impute(df: DataFrame, columns, strategy: str = "median", medians: dict | None = None) -> DataFrame:
     """Replace null and non-finite values by the column median, or by zero."""
     if strategy == "median":
         med = column_medians(df, columns) if medians is None else medians
-        fill = {c: F.when(finite(c), F.col(c).cast("double")).otherwise(med[c]) for c in columns}
+        fill = {c: F.when(finite(c), F.col(c).cast("double")).otherwise(_lit(med[c])) for c in columns}
     elif strategy == "zero":
         fill = {c: F.when(finite(c), F.col(c).cast("double")).otherwise(F.lit(0.0)) for c in columns}
     else:
@@ -38,16 +46,22 @@ def impute(df: DataFrame, columns, strategy: str = "median", medians: F.Column |
 
 
 def standardize(df: DataFrame, columns=FEATURES, key: str = "visitorid", prefix: str = "z_") -> DataFrame:
-    """Population z-scores after median imputation; a constant column becomes 0."""
+    """Population z-scores after median imputation; a constant column becomes 0.
+
+    Medians, means and standard deviations are bounded statistics (three
+    numbers per column); they are computed by distributed aggregates and
+    applied as literals, so the z-score projection stays a narrow map.
+    """
     filled = impute(df, columns, "median")
     stats = filled.agg(*[F.avg(c).alias(f"m_{c}") for c in columns],
-                       *[F.stddev_pop(c).alias(f"s_{c}") for c in columns])
-    st = scalar_struct(stats)
+                       *[F.stddev_pop(c).alias(f"s_{c}") for c in columns]).collect()[0]
     zs = []
     for c in columns:
-        sd = st[f"s_{c}"]
-        zs.append(F.when((sd.isNull()) | (sd == 0), F.lit(0.0)).otherwise((F.col(c) - st[f"m_{c}"]) / sd)
-                  .alias(f"{prefix}{c}"))
+        sd, mean = stats[f"s_{c}"], stats[f"m_{c}"]
+        if sd is None or sd == 0 or mean is None:
+            zs.append(F.lit(0.0).alias(f"{prefix}{c}"))
+        else:
+            zs.append(((F.col(c) - F.lit(float(mean))) / F.lit(float(sd))).alias(f"{prefix}{c}"))
     return filled.select(key, *zs)
 
 

@@ -19,6 +19,7 @@ from intentlake.plans.features import scoring_of, snapshots_of
 from intentlake.plans.scoring import current_of, outcomes_of, tiers_of
 from intentlake.plans.sql_parts import (CLEAN_EVENTS, CURRENT_SCORES, SCHEDULE, SCORED_OUTCOMES, SCORING,
                                         SNAPSHOTS, with_ctes)
+from intentlake.session import cut_lineage
 from intentlake.sources.tables import load
 
 ISO_INPUTS = FEATURES + ("purchase_intent_score",)
@@ -40,7 +41,7 @@ def iso_of(spark, base_dir) -> DataFrame:
     """Isolation scores, top-2% flag and average-rank percentile per scoring visitor."""
     feats = an.with_score(scoring_of(spark, base_dir), current_of(spark, base_dir))
     z = qa.standardize(feats, ISO_INPUTS, prefix="")
-    scored = _iso(z, "visitorid", ISO_INPUTS).cache()
+    scored = cut_lineage(_iso(cut_lineage(z), "visitorid", ISO_INPUTS))
     n = scored.agg(F.count(F.lit(1)).alias("n")).scalar()
     ranked = rank_rows(scored, "iso_score", "visitorid", out="_r")
     pct = qa.percentile_ranks(scored, "visitorid", ["iso_score"], prefix="pct_")

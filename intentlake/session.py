@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -25,6 +24,7 @@ def build_session(master: str | None = None, app_name: str = "intentlake",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -34,25 +34,28 @@ def build_session(master: str | None = None, app_name: str = "intentlake",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, else one under the warehouse.
+
+    The warehouse directory is the session's shared table location, so the
+    fallback stays on shared storage on a cluster.
+    """
     value = spark.conf.get(CHECKPOINT_CONF, None)
-    return value or None
+    if value:
+        return value
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+    return warehouse.rstrip("/") + "/_checkpoints"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Cut the lineage of an iterative result.
 
-    With ``spark.checkpoint.dir`` set, the frame is checkpointed reliably into
-    that shared folder, so a lost executor does not replay earlier iterations.
-    Without it the frame is persisted to memory and disk; results stay correct
-    because Spark can still recompute from lineage.
+    The frame is checkpointed reliably into the shared checkpoint folder, so
+    a lost executor does not replay earlier iterations and later plans start
+    from a plain scan instead of re-analysing a long lineage.
     """
     spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if folder:
-        sc = spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_dir(spark))
+    return df.checkpoint(eager=True)
