@@ -202,23 +202,16 @@ def _points(df: DataFrame, key: str, cols) -> DataFrame:
     return df.select(F.col(key).cast("long").alias("id"), F.array(*[F.col(c).cast("double") for c in cols]).alias("v"))
 
 
-def knn_edges(df: DataFrame, key: str, cols, k: int, include_self: bool = False, ties: bool = False,
-              leaf_rows: int = 1024) -> DataFrame:
-    """(src, dst, distance, rank) for the k nearest points of every point.
-
-    Ranks break distance ties by neighbour id; with ``ties`` every point at
-    the k-th distance is kept (ranks then continue past k).
-    """
-    pts = cut_lineage(_points(df, key, cols))
-    cells = KdCells(pts, len(cols), leaf_rows)
-    members = cut_lineage(cells.assign(pts))
-    home = members.withColumn("radius", F.lit(float("inf")))
+def _knn(queries: DataFrame, members: DataFrame, cells: "KdCells", k: int, include_self: bool,
+         ties: bool) -> DataFrame:
+    """k nearest members of every query; both sides are (id, v, cell) point frames."""
+    home = queries.withColumn("radius", F.lit(float("inf")))
     local = home.groupBy("cell").cogroup(_member_side(members)).applyInPandas(
         _answer(k, include_self, ties), EDGE_SCHEMA)
     local = cut_lineage(local)
     radius = local.groupBy("src").agg(F.max("radius").alias("radius"))
-    queries = members.join(radius, members["id"] == radius["src"]).select("id", "v", "cell", "radius")
-    asks = cells.requests(queries)
+    asks_from = queries.join(radius, queries["id"] == radius["src"]).select("id", "v", "cell", "radius")
+    asks = cells.requests(asks_from)
     remote = asks.groupBy("cell").cogroup(_member_side(members)).applyInPandas(
         _answer(k, include_self, ties), EDGE_SCHEMA)
     cand = local.unionByName(remote).filter(F.col("dst").isNotNull()).dropDuplicates(["src", "dst"])
@@ -231,6 +224,29 @@ def knn_edges(df: DataFrame, key: str, cols, k: int, include_self: bool = False,
     return ranked.filter(F.col("rank") <= k).drop("radius")
 
 
+def knn_edges(df: DataFrame, key: str, cols, k: int, include_self: bool = False, ties: bool = False,
+              leaf_rows: int = 1024) -> DataFrame:
+    """(src, dst, distance, rank) for the k nearest points of every point.
+
+    Ranks break distance ties by neighbour id; with ``ties`` every point at
+    the k-th distance is kept (ranks then continue past k).
+    """
+    pts = cut_lineage(_points(df, key, cols))
+    cells = KdCells(pts, len(cols), leaf_rows)
+    members = cut_lineage(cells.assign(pts))
+    return _knn(members, members, cells, k, include_self, ties)
+
+
+def knn_join(queries: DataFrame, qkey: str, members: DataFrame, mkey: str, cols, k: int,
+             leaf_rows: int = 1024) -> DataFrame:
+    """(src, dst, distance, rank): the k nearest ``members`` rows of every ``queries`` row."""
+    mpts = cut_lineage(_points(members, mkey, cols))
+    cells = KdCells(mpts, len(cols), leaf_rows)
+    m = cut_lineage(cells.assign(mpts))
+    q = cut_lineage(cells.assign(_points(queries, qkey, cols)))
+    return _knn(q, m, cells, k, True, False)
+
+
 def radius_edges(df: DataFrame, key: str, cols, eps: float, include_self: bool = True,
                  leaf_rows: int = 1024) -> DataFrame:
     """(src, dst, distance) for every pair of points within ``eps``."""
@@ -244,3 +260,128 @@ def radius_edges(df: DataFrame, key: str, cols, eps: float, include_self: bool =
     other = asks.groupBy("cell").cogroup(_member_side(members)).applyInPandas(
         _answer(None, include_self, True), EDGE_SCHEMA)
     return own.unionByName(other).filter(F.col("dst").isNotNull()).select("src", "dst", "distance")
+
+
+# ---------------------------------------------------------------- density clustering without pair tables
+
+_PASS_SCHEMA = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType()),
+                             T.StructField("d", T.DoubleType())])
+
+
+def _cell_reduce(mode: str, eps: float):
+    """Cell-side reducers of the density passes; each emits at most a few rows per query.
+
+    count:  (query id, number of members within eps, -)
+    cross:  (query component, member component within eps, -) for each distinct other component
+    border: (query id, cluster of the nearest member within eps, its distance); ties to the smaller cluster
+    """
+    def run(q: pd.DataFrame, m: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or m.empty:
+            return pd.DataFrame({"a": pd.array([], dtype="Int64"), "b": pd.array([], dtype="Int64"), "d": []})
+        qx = np.array(q["v"].tolist(), dtype="float64").reshape(len(q), -1)
+        mx = np.array(m["mv"].tolist(), dtype="float64").reshape(len(m), -1)
+        qid = q["qx"].to_numpy(dtype="int64")
+        mlab = m["ml"].to_numpy(dtype="int64")
+        a, b, d = [], [], []
+        for start in range(0, len(q), 512):
+            sl = slice(start, start + 512)
+            dist = np.sqrt(((qx[sl, None, :] - mx[None, :, :]) ** 2).sum(axis=2))
+            near = dist <= eps
+            if mode == "count":
+                a.extend(qid[sl].tolist())
+                b.extend(near.sum(axis=1).tolist())
+                d.extend([0.0] * near.shape[0])
+                continue
+            for row in range(near.shape[0]):
+                hit = np.flatnonzero(near[row])
+                if not len(hit):
+                    continue
+                if mode == "cross":
+                    for lab in np.unique(mlab[hit]):
+                        if lab != qid[start + row]:
+                            a.append(int(qid[start + row]))
+                            b.append(int(lab))
+                            d.append(0.0)
+                else:
+                    dd = dist[row, hit]
+                    best = dd.min()
+                    a.append(int(qid[start + row]))
+                    b.append(int(mlab[hit][dd == best].min()))
+                    d.append(float(best))
+        return pd.DataFrame({"a": pd.array(a, dtype="Int64"), "b": pd.array(b, dtype="Int64"), "d": d})
+    return run
+
+
+def _cell_pass(cells: KdCells, queries: DataFrame, members: DataFrame, eps: float, mode: str) -> DataFrame:
+    """Run a reducer for every query against its home cell and every other cell within ``eps``.
+
+    ``queries``: (id, v, cell, qx); ``members``: (id, v, cell, ml).
+    """
+    mside = members.select("cell", F.col("id").alias("mid"), F.col("v").alias("mv"), "ml").groupBy("cell")
+    home = queries.select("cell", "v", "qx").groupBy("cell").cogroup(mside).applyInPandas(
+        _cell_reduce(mode, eps), _PASS_SCHEMA)
+    asks = cells.requests(queries.withColumn("radius", F.lit(float(eps))))
+    asked = asks.join(queries.select("id", "qx"), "id").select("cell", "v", "qx")
+    other = asked.groupBy("cell").cogroup(mside).applyInPandas(_cell_reduce(mode, eps), _PASS_SCHEMA)
+    return home.unionByName(other)
+
+
+def _local_components(eps: float):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = np.array(pdf["v"].tolist(), dtype="float64").reshape(len(pdf), -1)
+        ids = pdf["id"].to_numpy(dtype="int64")
+        comp = np.full(len(ids), -1, dtype=np.int64)
+        for start in range(len(ids)):
+            if comp[start] >= 0:
+                continue
+            frontier = [start]
+            members = [start]
+            comp[start] = start
+            while frontier:
+                nxt = []
+                for i in frontier:
+                    near = np.flatnonzero((comp < 0) & (np.sqrt(((x - x[i]) ** 2).sum(axis=1)) <= eps))
+                    comp[near] = start
+                    nxt.extend(near.tolist())
+                    members.extend(near.tolist())
+                frontier = nxt
+            comp[members] = ids[members].min()
+        return pd.DataFrame({"id": ids, "comp": comp})
+    return run
+
+
+def density_clusters(df: DataFrame, key: str, cols, eps: float, min_samples: int, leaf_rows: int = 1024):
+    """Exact DBSCAN labels with only per-query reductions crossing cells.
+
+    1. neighbour counts within eps (with the point itself) give the cores;
+    2. cores are joined into components inside each cell; a component pair
+       is linked when some core of one lies within eps of a core of the
+       other, and components of that small graph are merged;
+    3. a non-core point within eps of a core joins the nearest core's
+       cluster (ties to the smaller cluster id); the rest are noise.
+    Returns (id, core, comp) for points: comp is the smallest core id of the
+    point's cluster for cores, else null; borders are resolved by the caller.
+    """
+    from intentlake.session import cut_lineage
+    pts = cut_lineage(_points(df, key, cols))
+    cells = KdCells(pts, len(cols), leaf_rows)
+    members = cut_lineage(cells.assign(pts))
+    counts = _cell_pass(cells, members.withColumn("qx", F.col("id")), members.withColumn("ml", F.lit(0).cast("long")),
+                        eps, "count").groupBy("a").agg(F.sum("b").alias("n"))
+    flagged = cut_lineage(members.join(counts.withColumnRenamed("a", "id"), "id", "left")
+                          .withColumn("core", F.coalesce(F.col("n"), F.lit(0)) >= min_samples))
+    cores = flagged.filter("core")
+    local = cores.groupBy("cell").applyInPandas(_local_components(eps), "id long, comp long")
+    cores_c = cut_lineage(cores.join(local, "id"))
+    links = _cell_pass(cells, cores_c.withColumn("qx", F.col("comp")), cores_c.withColumn("ml", F.col("comp")),
+                       eps, "cross").select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct()
+    nodes = cores_c.select(F.col("comp").alias("id")).distinct()
+    return cells, flagged, cores_c, nodes, links
+
+
+def border_assignment(cells: KdCells, flagged: DataFrame, core_clusters: DataFrame, eps: float) -> DataFrame:
+    """(id, cluster) of non-core points within eps of a core: nearest core, ties to the smaller cluster."""
+    queries = flagged.filter(~F.col("core")).withColumn("qx", F.col("id"))
+    members = core_clusters.withColumn("ml", F.col("cluster").cast("long"))
+    best = _cell_pass(cells, queries, members, eps, "border").groupBy("a").agg(F.min(F.struct("d", "b")).alias("m"))
+    return best.select(F.col("a").alias("id"), F.col("m.b").cast("int").alias("cluster"))
