@@ -251,7 +251,11 @@ tiers AS (
 INTENT_TIERS_SQL = with_ctes(CURRENT_SCORES, TIERS) + """
 SELECT visitorid, purchase_intent_score, tier,
        CAST(CASE tier WHEN 'High Intent' THEN 1 WHEN 'Strong Intent' THEN 2 WHEN 'Warm Intent' THEN 3
-                      WHEN 'Low Intent' THEN 4 ELSE 5 END AS INTEGER) AS tier_order
+                      WHEN 'Low Intent' THEN 4 ELSE 5 END AS INTEGER) AS tier_order,
+       CASE tier WHEN 'High Intent' THEN 'Contact now with a personal offer'
+                 WHEN 'Strong Intent' THEN 'Send a time-limited incentive'
+                 WHEN 'Warm Intent' THEN 'Retarget with product reminders'
+                 WHEN 'Low Intent' THEN 'Nurture with content' ELSE 'No paid outreach' END AS action
 FROM tiers
 """
 
