@@ -153,8 +153,9 @@ def compare_strategies(current: DataFrame, sweep: DataFrame, outcomes: DataFrame
     rows = F.col("rows")
     out = counts.select(F.inline(F.array(
         F.struct(F.lit("production").alias("strategy"), F.col("prod").alias("size"), p_prod.alias("precision")),
-        F.struct(F.lit("scenario"), F.col("scen"), p_scen),
-        F.struct(F.lit("top_n"), F.least(F.lit(top_n).cast("bigint"), rows), p_top),
+        F.struct(F.lit("scenario").alias("strategy"), F.col("scen").alias("size"), p_scen.alias("precision")),
+        F.struct(F.lit("top_n").alias("strategy"), F.least(F.lit(top_n).cast("bigint"), rows).alias("size"),
+                 p_top.alias("precision")),
     )), rows)
     return out.select("strategy", "size", safe_div("size", "rows").alias("share"), "precision",
                       (F.col("size") * F.col("precision")).alias("expected_buyers"))
@@ -181,10 +182,14 @@ def campaign_funnel(source_rows: DataFrame, current: DataFrame, sweep: DataFrame
     targeted = F.least(F.col("eligible"), F.lit(capacity))
     stages = c.select(F.inline(F.array(
         F.struct(F.lit("source").alias("stage"), F.lit(1).alias("stage_order"), src.cast("double").alias("count")),
-        F.struct(F.lit("validated"), F.lit(2), F.col("validated").cast("double")),
-        F.struct(F.lit("eligible"), F.lit(3), F.col("eligible").cast("double")),
-        F.struct(F.lit("targeted"), F.lit(4), targeted.cast("double")),
-        F.struct(F.lit("expected_buyers"), F.lit(5), (targeted * F.coalesce(precision, F.lit(0.0))).cast("double")),
+        F.struct(F.lit("validated").alias("stage"), F.lit(2).alias("stage_order"),
+                 F.col("validated").cast("double").alias("count")),
+        F.struct(F.lit("eligible").alias("stage"), F.lit(3).alias("stage_order"),
+                 F.col("eligible").cast("double").alias("count")),
+        F.struct(F.lit("targeted").alias("stage"), F.lit(4).alias("stage_order"),
+                 targeted.cast("double").alias("count")),
+        F.struct(F.lit("expected_buyers").alias("stage"), F.lit(5).alias("stage_order"),
+                 (targeted * F.coalesce(precision, F.lit(0.0))).cast("double").alias("count")),
     )))
     prev = F.lag("count").over(Window.orderBy("stage_order"))
     retention = F.when(prev.isNull() | (prev == 0), F.lit(1.0)).otherwise(F.least(F.col("count") / prev, F.lit(1.0)))

@@ -350,3 +350,39 @@ SELECT n.scenario_threshold,
        s.recall AS captured_share
 FROM near n JOIN csweep s ON s.threshold = n.nt
 """
+
+COMPARE_STRATEGIES_SQL = with_ctes(CLEAN_EVENTS, CURRENT_SCORES, SCORED_OUTCOMES, SWEEP, CURRENT_SWEEP, """
+near_p AS (SELECT arg_min(precision, abs(threshold - (SELECT t FROM prod_t)) * 1e12 + threshold) AS p FROM csweep),
+near_s AS (SELECT arg_min(precision, abs(threshold - 0.90) * 1e12 + threshold) AS p FROM csweep),
+top_rows AS (SELECT avg(actual_conversion::DOUBLE) AS p FROM (
+               SELECT * FROM scored_outcomes WHERE model_generation = (SELECT model_generation FROM current_gen)
+               ORDER BY purchase_intent_score DESC, visitorid LIMIT 1000)),
+n AS (SELECT count(*) AS rows, count_if(purchase_intent_score >= (SELECT t FROM prod_t)) AS prod,
+             count_if(purchase_intent_score >= 0.90) AS scen FROM current_scores)
+""") + """
+SELECT 'production' AS strategy, prod AS size, CASE WHEN rows = 0 THEN 0 ELSE prod / rows END AS share,
+       (SELECT p FROM near_p) AS precision, prod * (SELECT p FROM near_p) AS expected_buyers FROM n
+UNION ALL
+SELECT 'scenario', scen, CASE WHEN rows = 0 THEN 0 ELSE scen / rows END, (SELECT p FROM near_s),
+       scen * (SELECT p FROM near_s) FROM n
+UNION ALL
+SELECT 'top_n', least(1000, rows), CASE WHEN rows = 0 THEN 0 ELSE least(1000, rows) / rows END,
+       (SELECT p FROM top_rows), least(1000, rows) * (SELECT p FROM top_rows) FROM n
+"""
+
+CAMPAIGN_FUNNEL_SQL = with_ctes(CLEAN_EVENTS, CURRENT_SCORES, SCORED_OUTCOMES, SWEEP, CURRENT_SWEEP, """
+near_p AS (SELECT arg_min(precision, abs(threshold - (SELECT t FROM prod_t)) * 1e12 + threshold) AS p FROM csweep),
+c AS (SELECT (SELECT count(*) FROM intent_scores WHERE model_generation = (SELECT model_generation FROM current_gen))
+               AS source,
+             count(*) AS validated, count_if(decision = 1) AS eligible FROM current_scores),
+st AS (SELECT 'source' AS stage, 1 AS stage_order, source::DOUBLE AS count FROM c
+       UNION ALL SELECT 'validated', 2, validated::DOUBLE FROM c
+       UNION ALL SELECT 'eligible', 3, eligible::DOUBLE FROM c
+       UNION ALL SELECT 'targeted', 4, least(eligible, 5000)::DOUBLE FROM c
+       UNION ALL SELECT 'expected_buyers', 5, least(eligible, 5000) * coalesce((SELECT p FROM near_p), 0) FROM c)
+""") + """
+SELECT stage, stage_order, count,
+       CASE WHEN coalesce(lag(count) OVER (ORDER BY stage_order), 0) = 0 THEN 1.0
+            ELSE least(count / lag(count) OVER (ORDER BY stage_order), 1.0) END AS retention
+FROM st
+"""

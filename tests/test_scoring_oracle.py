@@ -22,6 +22,8 @@ CASES = [
     (q.campaign_audience, q.CAMPAIGN_AUDIENCE_SQL, ["visitorid"]),
     (q.campaign_economics, q.CAMPAIGN_ECONOMICS_SQL, ["model_generation", "threshold"]),
     (q.threshold_scenarios, q.THRESHOLD_SCENARIOS_SQL, ["scenario_threshold"]),
+    (q.compare_strategies, q.COMPARE_STRATEGIES_SQL, ["strategy"]),
+    (q.campaign_funnel, q.CAMPAIGN_FUNNEL_SQL, ["stage"]),
 ]
 
 
