@@ -350,7 +350,21 @@ def _local_components(eps: float):
     return run
 
 
-def density_clusters(df: DataFrame, key: str, cols, eps: float, min_samples: int, leaf_rows: int = 1024):
+def neighbour_counts(df: DataFrame, key: str, cols, eps: float, leaf_rows: int = 1024):
+    """Kd cells, assigned points and the number of points within ``eps`` of each (itself included)."""
+    from intentlake.session import cut_lineage
+    pts = cut_lineage(_points(df, key, cols))
+    cells = KdCells(pts, len(cols), leaf_rows)
+    members = cut_lineage(cells.assign(pts))
+    counts = _cell_pass(cells, members.withColumn("qx", F.col("id")), members.withColumn("ml", F.lit(0).cast("long")),
+                        eps, "count").groupBy("a").agg(F.sum("b").alias("n"))
+    counted = cut_lineage(members.join(counts.withColumnRenamed("a", "id"), "id", "left")
+                          .withColumn("n", F.coalesce(F.col("n"), F.lit(0))))
+    return cells, counted
+
+
+def density_clusters(df: DataFrame, key: str, cols, eps: float, min_samples: int, leaf_rows: int = 1024,
+                     counted=None):
     """Exact DBSCAN labels with only per-query reductions crossing cells.
 
     1. neighbour counts within eps (with the point itself) give the cores;
@@ -359,17 +373,13 @@ def density_clusters(df: DataFrame, key: str, cols, eps: float, min_samples: int
        other, and components of that small graph are merged;
     3. a non-core point within eps of a core joins the nearest core's
        cluster (ties to the smaller cluster id); the rest are noise.
-    Returns (id, core, comp) for points: comp is the smallest core id of the
-    point's cluster for cores, else null; borders are resolved by the caller.
+    Returns the cells, every point with its neighbour count and core flag,
+    the cores with their in-cell component, and the component graph (nodes
+    and links) whose connected components are the clusters.
     """
     from intentlake.session import cut_lineage
-    pts = cut_lineage(_points(df, key, cols))
-    cells = KdCells(pts, len(cols), leaf_rows)
-    members = cut_lineage(cells.assign(pts))
-    counts = _cell_pass(cells, members.withColumn("qx", F.col("id")), members.withColumn("ml", F.lit(0).cast("long")),
-                        eps, "count").groupBy("a").agg(F.sum("b").alias("n"))
-    flagged = cut_lineage(members.join(counts.withColumnRenamed("a", "id"), "id", "left")
-                          .withColumn("core", F.coalesce(F.col("n"), F.lit(0)) >= min_samples))
+    cells, counts = counted or neighbour_counts(df, key, cols, eps, leaf_rows)
+    flagged = counts.withColumn("core", F.col("n") >= min_samples)
     cores = flagged.filter("core")
     local = cores.groupBy("cell").applyInPandas(_local_components(eps), "id long, comp long")
     cores_c = cut_lineage(cores.join(local, "id"))
