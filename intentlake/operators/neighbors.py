@@ -271,7 +271,7 @@ _PASS_SCHEMA = T.StructType([T.StructField("a", T.LongType()), T.StructField("b"
 def _cell_reduce(mode: str, eps: float):
     """Cell-side reducers of the density passes; each emits at most a few rows per query.
 
-    count:  (query id, number of members within eps, -)
+    count:  (query id, total weight ``ml`` of the members within eps, -)
     cross:  (query component, member component within eps, -) for each distinct other component
     border: (query id, cluster of the nearest member within eps, its distance); ties to the smaller cluster
     """
@@ -289,7 +289,7 @@ def _cell_reduce(mode: str, eps: float):
             near = dist <= eps
             if mode == "count":
                 a.extend(qid[sl].tolist())
-                b.extend(near.sum(axis=1).tolist())
+                b.extend((near @ mlab).tolist())
                 d.extend([0.0] * near.shape[0])
                 continue
             for row in range(near.shape[0]):
@@ -350,13 +350,25 @@ def _local_components(eps: float):
     return run
 
 
+def distinct_points(df: DataFrame, key: str, cols) -> DataFrame:
+    """One weighted point per distinct feature vector: (id, v, w).
+
+    ``id`` is the smallest key holding the vector and ``w`` its number of rows.
+    Copies of one vector sit at distance 0 and cannot be split by any kd cut;
+    merging them keeps a hot vector from becoming quadratic work in one cell.
+    """
+    xs = [F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(cols)]
+    grouped = df.groupBy(*xs).agg(F.min(F.col(key).cast("long")).alias("id"), F.count(F.lit(1)).alias("w"))
+    return grouped.select("id", F.array(*[f"_x{i}" for i in range(len(cols))]).alias("v"), "w")
+
+
 def neighbour_counts(df: DataFrame, key: str, cols, eps: float, leaf_rows: int = 1024):
-    """Kd cells, assigned points and the number of points within ``eps`` of each (itself included)."""
-    from intentlake.session import cut_lineage
-    pts = cut_lineage(_points(df, key, cols))
+    """Kd cells over the distinct vectors and, per vector, the number of rows within
+    ``eps`` (its own copies included): ``(id, v, w, cell, n)``."""
+    pts = cut_lineage(distinct_points(df, key, cols))
     cells = KdCells(pts, len(cols), leaf_rows)
     members = cut_lineage(cells.assign(pts))
-    counts = _cell_pass(cells, members.withColumn("qx", F.col("id")), members.withColumn("ml", F.lit(0).cast("long")),
+    counts = _cell_pass(cells, members.withColumn("qx", F.col("id")), members.withColumn("ml", F.col("w")),
                         eps, "count").groupBy("a").agg(F.sum("b").alias("n"))
     counted = cut_lineage(members.join(counts.withColumnRenamed("a", "id"), "id", "left")
                           .withColumn("n", F.coalesce(F.col("n"), F.lit(0))))
@@ -365,9 +377,10 @@ def neighbour_counts(df: DataFrame, key: str, cols, eps: float, leaf_rows: int =
 
 def density_clusters(df: DataFrame, key: str, cols, eps: float, min_samples: int, leaf_rows: int = 1024,
                      counted=None):
-    """Exact DBSCAN labels with only per-query reductions crossing cells.
+    """Exact DBSCAN labels of the distinct vectors, with only per-query reductions crossing cells.
 
-    1. neighbour counts within eps (with the point itself) give the cores;
+    Every vector stands for all rows holding it (``id`` = their smallest key).
+    1. weighted neighbour counts within eps (with the point itself) give the cores;
     2. cores are joined into components inside each cell; a component pair
        is linked when some core of one lies within eps of a core of the
        other, and components of that small graph are merged;
@@ -377,7 +390,6 @@ def density_clusters(df: DataFrame, key: str, cols, eps: float, min_samples: int
     the cores with their in-cell component, and the component graph (nodes
     and links) whose connected components are the clusters.
     """
-    from intentlake.session import cut_lineage
     cells, counts = counted or neighbour_counts(df, key, cols, eps, leaf_rows)
     flagged = counts.withColumn("core", F.col("n") >= min_samples)
     cores = flagged.filter("core")
