@@ -262,6 +262,53 @@ def radius_edges(df: DataFrame, key: str, cols, eps: float, include_self: bool =
     return own.unionByName(other).filter(F.col("dst").isNotNull()).select("src", "dst", "distance")
 
 
+# ---------------------------------------------------------------- rows that share a feature vector
+
+def vector_groups(df: DataFrame, key: str, cols) -> tuple[DataFrame, DataFrame]:
+    """Distinct vectors and the vector of every row.
+
+    Returns ``groups`` (id = smallest key holding the vector, w = its rows,
+    ``_x0.._xd``) and ``rows`` (pid = the row's key, u = its vector's id).
+    Rows reach their vector through an equi-join on the features, so a vector
+    held by a third of all rows is split by AQE's skew handling, not sorted
+    in one task.
+    """
+    xs = [F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(cols)]
+    xcols = [f"_x{i}" for i in range(len(cols))]
+    groups = cut_lineage(df.groupBy(*xs).agg(F.min(F.col(key).cast("long")).alias("id"),
+                                             F.count(F.lit(1)).alias("w")))
+    rows = cut_lineage(df.select(F.col(key).cast("long").alias("pid"), *xs)
+                       .join(groups.select(F.col("id").alias("u"), *xcols), xcols).select("pid", "u"))
+    return groups, rows
+
+
+def knn_rows(df: DataFrame, key: str, cols, k: int, include_self: bool = False) -> DataFrame:
+    """(src, dst, distance, rank): the k nearest rows of every row, ties broken by row key.
+
+    Same result as ``knn_edges`` without ties, but the search runs over
+    distinct vectors: each vector lists its k+1 smallest keys at distance 0
+    and the keys of its nearest other vectors; a row takes the first k of its
+    vector's list (itself left out unless ``include_self``). The per-vector
+    top-k+1 is a row_number filter that Spark limits map-side, so a hot
+    vector ships only k+1 keys per partition.
+    """
+    groups, rows = vector_groups(df, key, cols)
+    xcols = [f"_x{i}" for i in range(len(cols))]
+    firsts = rows.withColumn("_r", F.row_number().over(Window.partitionBy("u").orderBy("pid"))) \
+        .filter(F.col("_r") <= k + 1).select("u", "pid")
+    near = knn_edges(groups, "id", xcols, k, ties=True).select(F.col("src").alias("u"), F.col("dst").alias("v"),
+                                                               "distance")
+    own = firsts.select("u", F.col("pid").alias("dst"), F.lit(0.0).alias("distance"))
+    other = near.join(firsts.withColumnRenamed("u", "v"), "v").select("u", F.col("pid").alias("dst"), "distance")
+    per_vector = own.unionByName(other).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("u").orderBy("distance", "dst"))).filter(F.col("_r") <= k + 1)
+    cand = rows.join(per_vector.drop("_r"), "u")
+    if not include_self:
+        cand = cand.filter(F.col("dst") != F.col("pid"))
+    ranked = cand.withColumn("rank", F.row_number().over(Window.partitionBy("pid").orderBy("distance", "dst")))
+    return ranked.filter(F.col("rank") <= k).select(F.col("pid").alias("src"), "dst", "distance", "rank")
+
+
 # ---------------------------------------------------------------- density clustering without pair tables
 
 _PASS_SCHEMA = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType()),

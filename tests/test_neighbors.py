@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from intentlake.operators.neighbors import knn_edges, radius_edges
+from intentlake.operators.neighbors import knn_edges, knn_rows, radius_edges
 
 
 def _points(n=400, seed=0):
@@ -48,3 +48,17 @@ def test_radius_matches_brute_force(spark):
     want = {(ids[i], ids[j]) for i in range(len(ids)) for j in range(len(ids)) if d[i, j] <= 0.7}
     assert set(zip(got["src"], got["dst"])) == want
     assert len(got) == len(want)
+
+
+@pytest.mark.parametrize("include_self", [False, True])
+def test_knn_rows_with_repeated_vectors(spark, include_self):
+    pdf = _points(300, seed=4)
+    pdf.loc[100:109, ["a", "b", "c"]] = pdf.loc[100, ["a", "b", "c"]].to_numpy()  # ten copies: fewer than k + 1
+    got = knn_rows(spark.createDataFrame(pdf), "vid", ["a", "b", "c"], 12, include_self=include_self).toPandas()
+    want, _, _ = _brute(pdf, 12, include_self)
+    assert got["src"].nunique() == len(pdf)
+    for src, rows in got.groupby("src"):
+        rows = rows.sort_values("rank")
+        assert list(rows["rank"]) == list(range(1, 13))
+        assert list(rows["dst"]) == [e[0] for e in want[src]]
+        assert np.allclose(rows["distance"], [e[1] for e in want[src]])
