@@ -317,21 +317,34 @@ def fit_adaboost(train, features=FEATURES, label="converted", rounds=80, rate=0.
     return FittedModel("adaboost", tuple(features), apply, params={"stumps": stumps})
 
 
-def fit_knn(train, features=FEATURES, label="converted", k=25, key="_row") -> FittedModel:
-    """Inverse-distance vote of the k nearest standardised training rows."""
+def fit_knn(train, features=FEATURES, label="converted", k=25) -> FittedModel:
+    """Inverse-distance vote of the k nearest standardised training rows.
+
+    Training rows are merged per distinct scaled vector (rows, positives),
+    and scored rows per distinct vector too, so a vector repeated by many
+    rows is searched once. Nearest vectors are taken in (distance, id) order
+    until k rows are covered; a vector that straddles the k-th row
+    contributes only the rows still needed, at its positive share.
+    """
     from intentlake.operators.neighbors import knn_join
     mean, std = _standardize_stats(train, features)
     cols = [f"_s{i}" for i in range(len(features))]
-    members = _scaled(train, features, mean, std).select(
-        F.xxhash64(*[F.col(c) for c in train.columns]).alias("_mid"), *cols, F.col(label).alias("_y"))
+    members = cut_lineage(_scaled(train, features, mean, std).groupBy(*cols).agg(
+        F.count(F.lit(1)).alias("_w"), F.sum(F.col(label).cast("double")).alias("_wy"))
+        .withColumn("_mid", F.monotonically_increasing_id()))
 
     def apply(df):
-        q = _scaled(df.withColumn("_qid", F.xxhash64(*[F.col(c) for c in df.columns])), features, mean, std)
-        edges = knn_join(q, "_qid", members, "_mid", cols, k)
-        ys = edges.join(members.select(F.col("_mid").alias("dst"), "_y"), "dst")
-        wt = 1.0 / F.greatest(F.col("distance"), F.lit(1e-12))
-        votes = ys.groupBy("src").agg((F.sum(wt * F.col("_y")) / F.sum(wt)).alias("score"))
-        out = q.join(votes.withColumnRenamed("src", "_qid"), "_qid", "left")
+        q = _scaled(df, features, mean, std)
+        qv = cut_lineage(q.select(*cols).distinct().withColumn("_qid", F.monotonically_increasing_id()))
+        edges = knn_join(qv, "_qid", members, "_mid", cols, k)
+        ys = edges.join(members.select(F.col("_mid").alias("dst"), "_w", "_wy"), "dst")
+        before = F.coalesce(F.sum("_w").over(Window.partitionBy("src").orderBy("rank").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0))
+        ys = ys.withColumn("_take", F.greatest(F.least(F.col("_w"), F.lit(k) - before), F.lit(0)))
+        wt = F.col("_take") / F.greatest(F.col("distance"), F.lit(1e-12))
+        votes = ys.groupBy("src").agg((F.sum(wt * F.col("_wy") / F.col("_w")) / F.sum(wt)).alias("score"))
+        scored = qv.join(votes.withColumnRenamed("src", "_qid"), "_qid", "left").drop("_qid")
+        out = q.join(scored, cols, "left")
         p = F.coalesce("score", F.lit(0.0))
         return out.select(*df.columns, p.alias("score"), _logit(p).alias("margin"))
     return FittedModel("knn", tuple(features), apply)

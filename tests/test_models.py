@@ -90,3 +90,34 @@ def test_class_weights(spark, planted):
     n1 = planted.filter("converted = 1").count()
     assert w[1]["balanced_weight"] == pytest.approx(n / (2 * n1))
     assert w[0]["scale_pos_weight"] == pytest.approx((n - n1) / n1)
+
+
+def test_knn_vote_with_repeated_rows(spark):
+    rng = np.random.default_rng(9)
+    n, k = 600, 25
+    x = rng.normal(size=(n, len(FEATURES)))
+    x[:200] = x[0]  # a third of the training rows repeat one vector
+    y = (rng.random(n) < 0.3).astype(int)
+    train = pd.DataFrame({**{c: x[:, i] for i, c in enumerate(FEATURES)}, "converted": y})
+    qx = np.vstack([rng.normal(size=(40, len(FEATURES))), np.repeat(x[:1], 10, axis=0)])
+    queries = pd.DataFrame({"qid": np.arange(len(qx)), **{c: qx[:, i] for i, c in enumerate(FEATURES)}})
+    model = ml.fit_knn(spark.createDataFrame(train), k=k)
+    got = model.transform(spark.createDataFrame(queries)).select("qid", "score").toPandas().set_index("qid")
+    mean, std = x.mean(axis=0), x.std(axis=0)
+    vecs, inv = np.unique((x - mean) / std, axis=0, return_inverse=True)
+    w = np.bincount(inv.ravel(), minlength=len(vecs)).astype(float)
+    wy = np.bincount(inv.ravel(), weights=y, minlength=len(vecs))
+    assert len(got) == len(qx)
+    for i, q in enumerate((qx - mean) / std):
+        d = np.sqrt(((vecs - q) ** 2).sum(axis=1))
+        num = den = 0.0
+        left = k
+        for j in np.argsort(d, kind="stable"):
+            take = min(w[j], left)
+            if take <= 0:
+                break
+            left -= take
+            wt = take / max(d[j], 1e-12)
+            num += wt * wy[j] / w[j]
+            den += wt
+        assert got.loc[i, "score"] == pytest.approx(num / den, rel=1e-9)
