@@ -15,7 +15,7 @@ from intentlake.operators import evaluation as evl
 from intentlake.operators import explain as xp
 from intentlake.operators import models as ml
 from intentlake.operators import quality as qa
-from intentlake.operators.neighbors import knn_edges
+from intentlake.operators.neighbors import knn_rows
 from intentlake.plans.features import scoring_of, snapshots_of
 from intentlake.session import cut_lineage
 
@@ -70,7 +70,7 @@ def smote_oversample(spark: SparkSession, base_dir: str, k: int = 5, seed: int =
     originals = train.select("visitorid", F.lit(False).alias("synthetic"), F.col(LABEL).cast("int").alias(LABEL))
     if need == 0 or n1 < 2:
         return originals
-    edges = knn_edges(pos, "_rid", zcols, k).select("src", "dst", "rank")
+    edges = knn_rows(pos, "_rid", zcols, k).select("src", "dst", "rank")
     per, extra = divmod(need, n1)
     order = F.xxhash64("_rid", F.lit(seed))
     numbered = pos.withColumn("_o", order)

@@ -121,3 +121,16 @@ def test_knn_vote_with_repeated_rows(spark):
             num += wt * wy[j] / w[j]
             den += wt
         assert got.loc[i, "score"] == pytest.approx(num / den, rel=1e-9)
+
+
+def test_smote_balances_training_classes(spark):
+    import os
+    from intentlake.plans import models as pm
+    from intentlake.plans.features import snapshots_of
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = pm.smote_oversample(spark, base).toPandas()
+    train = snapshots_of(spark, base).filter(F.col("data_split") == "train").toPandas()
+    counts = out.groupby("converted").size()
+    assert counts.get(0, 0) == counts.get(1, 0)
+    assert (~out["synthetic"]).sum() == len(train)
+    assert out.loc[out["synthetic"], "converted"].eq(1).all()
