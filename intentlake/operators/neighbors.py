@@ -7,7 +7,8 @@ cogrouped ``applyInPandas``, the queries sent to it:
 
 1. every point asks its home cell, which yields a local k-th distance r;
 2. every point asks each other cell whose box lies within r (only those can
-   hold closer points), and the cells return points within r;
+   hold closer points; found by a pruned descent of the kd tree), and the
+   cells return points within r;
 3. candidates are merged per point with a window over its few candidates.
 
 The result is exact: a point outside the asked cells is farther than r,
@@ -126,20 +127,18 @@ class KdCells:
                                T.StructField("radius", T.DoubleType()), T.StructField("cell", T.IntegerType())])
 
         def run(batches):
-            _, lo, hi = shipped.value
+            tree, lo, hi = shipped.value
             for pdf in batches:
                 if not len(pdf):
                     continue
                 x = np.array(pdf["v"].tolist(), dtype="float64").reshape(len(pdf), -1)
+                r = pdf["radius"].to_numpy(dtype="float64")
+                home = pdf["cell"].to_numpy()
                 out = []
                 for start in range(0, len(pdf), 256):
-                    xb = x[start:start + 256]
-                    gap = np.maximum(lo[None, :, :] - xb[:, None, :], 0) + np.maximum(xb[:, None, :] - hi[None, :, :], 0)
-                    dist = np.sqrt((gap ** 2).sum(axis=2))
-                    r = pdf["radius"].to_numpy()[start:start + 256]
-                    home = pdf["cell"].to_numpy()[start:start + 256]
-                    qi, ci = np.nonzero(dist <= r[:, None])
-                    keep = ci != home[qi]
+                    sl = slice(start, start + 256)
+                    qi, ci = _cells_within(x[sl], r[sl], tree, lo, hi)
+                    keep = ci != home[sl][qi]
                     qi, ci = qi[keep], ci[keep]
                     if len(qi):
                         sub = pdf.iloc[start:start + 256].iloc[qi]
@@ -150,6 +149,37 @@ class KdCells:
         return queries.select("id", "v", "radius", "cell").mapInPandas(run, schema)
 
 
+def _cells_within(x: np.ndarray, r: np.ndarray, tree, lo: np.ndarray, hi: np.ndarray):
+    """(query index, leaf cell) for every leaf whose box lies within each query's radius.
+
+    Descends the kd tree level by level for all queries at once, entering a
+    side of a split only when the query's radius slab reaches it, so the work
+    per query follows the cells it can touch rather than all cells.
+    """
+    feat, thr, left, right, leaf = tree["feature"], tree["threshold"], tree["left"], tree["right"], tree["leaf"]
+    qi = np.arange(len(x))
+    node = np.zeros(len(x), dtype=np.int64)
+    found_q, found_c = [], []
+    while len(qi):
+        f = feat[node]
+        at_leaf = f < 0
+        found_q.append(qi[at_leaf])
+        found_c.append(leaf[node[at_leaf]])
+        qi, node, f = qi[~at_leaf], node[~at_leaf], f[~at_leaf]
+        if not len(qi):
+            break
+        v, t, rr = x[qi, f], thr[node], r[qi]
+        go_left = v - rr <= t
+        go_right = v + rr > t
+        qi = np.concatenate([qi[go_left], qi[go_right]])
+        node = np.concatenate([left[node[go_left]], right[node[go_right]]])
+    q = np.concatenate(found_q)
+    c = np.concatenate(found_c)
+    gap = np.maximum(lo[c] - x[q], 0) + np.maximum(x[q] - hi[c], 0)
+    keep = np.sqrt((gap ** 2).sum(axis=1)) <= r[q]
+    return q[keep], c[keep]
+
+
 def _answer(k: int | None, include_self: bool, ties: bool):
     """Cell-side search: for each query, members within its radius (and among its k nearest)."""
     def run(q: pd.DataFrame, m: pd.DataFrame) -> pd.DataFrame:
