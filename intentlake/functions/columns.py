@@ -20,6 +20,12 @@ def safe_div(num: str | Column, den: str | Column, default: float | None = 0.0)
     return result if default is None else F.coalesce(result, F.lit(float(default)))
 
 
+def ieee_div(num: str | Column, den: str | Column) -> Column:
+    """num / den as a double with IEEE results for a zero divisor: +inf, -inf, or NaN for 0 / 0."""
+    n, d = col(num).cast("double"), col(den).cast("double")
+    return F.when(d == 0, n * F.lit(float("inf"))).otherwise(F.try_divide(n, d))
+
+
 def nan_to_null(c: str | Column) -> Column:
     x = col(c)
     return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)

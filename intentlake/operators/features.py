@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intentlake.config import CART, DEFAULT_WINDOWS, FEATURES, TRANSACTION, VIEW, Windows
-from intentlake.functions.columns import ceil_day, first_match, safe_div
+from intentlake.functions.columns import ceil_day, first_match, ieee_div, safe_div
 from intentlake.functions.scalars import scalar_struct
 
 DAY_US = 86_400_000_000
@@ -108,8 +108,8 @@ def behavior_features(events: DataFrame, by: list[str]) -> DataFrame:
 def ratio_features(df: DataFrame) -> DataFrame:
     """The two derived ratios shared by training, scoring and uploads."""
     return df.withColumns({
-        "cart_to_view_ratio": F.col("addtocart_count") / (F.col("view_count") + 1),
-        "events_per_unique_item": F.col("total_events") / (F.col("unique_items") + 1),
+        "cart_to_view_ratio": ieee_div("addtocart_count", F.col("view_count") + 1),
+        "events_per_unique_item": ieee_div("total_events", F.col("unique_items") + 1),
     })
 
 

@@ -29,3 +29,20 @@ CASES = [
 def test_matches_oracle(spark, request, folder, fn, sql, key):
     base = request.getfixturevalue(folder)
     assert_matches(fn(spark, base), sql, base, key=key, tol=1e-7)
+
+
+def test_feature_validity_with_zero_view_divisor(spark):
+    """The sf0.1 uploads hold view counts of -1, so the cart ratio divides by zero."""
+    import os
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    assert_matches(q.feature_validity(spark, base), q.FEATURE_VALIDITY_SQL, base, key=["feature"], tol=1e-7)
+
+
+def test_ieee_division(spark):
+    import math
+    from intentlake.functions.columns import ieee_div
+    rows = spark.createDataFrame([(1.0, 0.0), (-2.0, 0.0), (0.0, 0.0), (3.0, 2.0), (None, 0.0), (1.0, None)],
+                                 "n double, d double").select(ieee_div("n", "d").alias("r")).collect()
+    got = [r["r"] for r in rows]
+    assert got[0] == math.inf and got[1] == -math.inf and math.isnan(got[2]) and got[3] == 1.5
+    assert got[4] is None and got[5] is None
