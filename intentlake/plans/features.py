@@ -11,20 +11,36 @@ from intentlake.operators import journeys
 from intentlake.plans.sql_parts import CLEAN_EVENTS, SCHEDULE, SCORING, SNAPSHOTS, with_ctes
 from intentlake.sources import events as ev
 from intentlake.sources.tables import load
+from intentlake.session import cut_lineage
 
 
 def clean_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.clean_events(load(spark, base_dir, "shop_events"))
 
 
-def snapshots_of(spark: SparkSession, base_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+def snapshot_plan(spark: SparkSession, base_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     return ft.training_snapshots(clean_events(spark, base_dir), windows=windows)
 
 
-def scoring_of(spark: SparkSession, base_dir: str) -> DataFrame:
+def scoring_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     return ft.scoring_features(clean_events(spark, base_dir))
 
 
+def snapshots_of(spark: SparkSession, base_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Training snapshots written once to the shared checkpoint folder.
+
+    Consumers run several jobs over them (statistics, then projections, then
+    fits); reading the written table keeps each job from rebuilding the
+    snapshots from the raw click log.
+    """
+    return cut_lineage(snapshot_plan(spark, base_dir, windows))
+
+
+def scoring_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scoring features written once to the shared checkpoint folder (see ``snapshots_of``)."""
+    return cut_lineage(scoring_plan(spark, base_dir))
+
+
 # ---------------------------------------------------------------- queries
 
 def ingest_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,7 +60,7 @@ def snapshot_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_training_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leakage-safe labelled visitor snapshots per cut-off."""
-    return snapshots_of(spark, base_dir)
+    return snapshot_plan(spark, base_dir)
 
 
 def snapshot_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,7 +73,7 @@ def validate_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scoring_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """One unlabelled feature row per visitor as of the latest event."""
-    return scoring_of(spark, base_dir)
+    return scoring_plan(spark, base_dir)
 
 
 def behavior_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
