@@ -180,46 +180,75 @@ def _cells_within(x: np.ndarray, r: np.ndarray, tree, lo: np.ndarray, hi: np.nda
     return q[keep], c[keep]
 
 
+def _stack(values, dims: int) -> np.ndarray:
+    """Array column of a pandas batch as an (n, dims) float matrix."""
+    if not len(values):
+        return np.zeros((0, dims))
+    return np.stack(values.to_numpy()).astype("float64", copy=False).reshape(len(values), dims)
+
+
 def _answer(k: int | None, include_self: bool, ties: bool):
-    """Cell-side search: for each query, members within its radius (and among its k nearest)."""
+    """Cell-side search: for each query, members within its radius (and among its k nearest).
+
+    Members are sorted by id once, so a stable sort of each distance row
+    orders ties by member id. Every query also reports its radius: the k-th
+    distance when it has k candidates (infinite otherwise), or its own
+    radius for a plain radius search. A query without candidates still
+    emits one row (no member) to carry that radius.
+    """
     def run(q: pd.DataFrame, m: pd.DataFrame) -> pd.DataFrame:
         if q.empty:
             return pd.DataFrame({c: [] for c in ("src", "dst", "distance", "radius")})
-        qx = np.array(q["v"].tolist(), dtype="float64").reshape(len(q), -1)
+        dims = len(q["v"].iloc[0])
+        qx = _stack(q["v"], dims)
         mids = m["mid"].to_numpy(dtype="int64") if not m.empty else np.zeros(0, dtype="int64")
-        mx = np.array(m["mv"].tolist(), dtype="float64").reshape(len(m), -1) if not m.empty else np.zeros((0, qx.shape[1]))
-        out_src, out_dst, out_d, out_r = [], [], [], []
+        mx = _stack(m["mv"], dims) if not m.empty else np.zeros((0, dims))
+        order = np.argsort(mids, kind="stable")
+        mids, mx = mids[order], mx[order]
         qids = q["id"].to_numpy(dtype="int64")
         qr = q["radius"].to_numpy(dtype="float64")
+        out_src, out_dst, out_d, out_r = [], [], [], []
         for start in range(0, len(q), 512):
             sl = slice(start, start + 512)
             d = np.sqrt(((qx[sl, None, :] - mx[None, :, :]) ** 2).sum(axis=2))
-            for row in range(d.shape[0]):
-                qi = start + row
-                dist = d[row]
-                ok = dist <= qr[qi]
-                if not include_self:
-                    ok &= mids != qids[qi]
-                cand = np.flatnonzero(ok)
-                if k is not None and len(cand) > k:
-                    order = np.lexsort((mids[cand], dist[cand]))
-                    kth = dist[cand[order[k - 1]]]
-                    cand = cand[dist[cand] <= kth] if ties else cand[order[:k]]
-                if k is not None:
-                    rad = float(np.max(dist[cand])) if len(cand) >= k else float("inf")
+            if not include_self:
+                d[qids[sl][:, None] == mids[None, :]] = np.inf
+            d[~(d <= qr[sl][:, None])] = np.inf
+            hits = np.isfinite(d)
+            count = hits.sum(axis=1)
+            if k is None:
+                mask, rad = hits, qr[sl]
+            else:
+                if d.shape[1] >= k:
+                    idx = np.argsort(d, axis=1, kind="stable")[:, :k]
+                    kth = np.take_along_axis(d, idx[:, k - 1:k], axis=1)[:, 0]
+                else:
+                    idx, kth = np.zeros((d.shape[0], 0), dtype=np.int64), np.full(d.shape[0], np.inf)
+                full = count >= k
+                rad = np.where(full, kth, np.inf)
+                if ties:
+                    mask = hits & (d <= np.where(full, kth, np.inf)[:, None])
                 else:
-                    rad = float(qr[qi])
-                if len(cand) == 0:
-                    out_src.append(qids[qi])
-                    out_dst.append(None)
-                    out_d.append(None)
-                    out_r.append(rad)
-                for c in cand:
-                    out_src.append(qids[qi])
-                    out_dst.append(int(mids[c]))
-                    out_d.append(float(dist[c]))
-                    out_r.append(rad)
-        return pd.DataFrame({"src": out_src, "dst": pd.array(out_dst, dtype="Int64"), "distance": out_d, "radius": out_r})
+                    mask = np.zeros_like(hits)
+                    np.put_along_axis(mask, idx, True, axis=1)
+                    mask &= hits
+            qi, mi = np.nonzero(mask)
+            out_src.append(qids[sl][qi])
+            out_dst.append(mids[mi])
+            out_d.append(d[qi, mi])
+            out_r.append(rad[qi])
+            lonely = np.flatnonzero(count == 0)
+            if len(lonely):
+                out_src.append(qids[sl][lonely])
+                out_dst.append(np.full(len(lonely), -1, dtype=np.int64))
+                out_d.append(np.full(len(lonely), np.nan))
+                out_r.append(np.asarray(rad, dtype="float64")[lonely])
+        src = np.concatenate(out_src)
+        dst = pd.array(np.concatenate(out_dst), dtype="Int64")
+        dist = np.concatenate(out_d)
+        dst[np.isnan(dist)] = pd.NA
+        return pd.DataFrame({"src": src, "dst": dst, "distance": np.where(np.isnan(dist), None, dist).astype(float),
+                             "radius": np.concatenate(out_r)})
     return run
 
 
