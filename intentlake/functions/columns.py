@@ -20,6 +20,16 @@ def safe_div(num: str | Column, den: str | Column, default: float | None = 0.0)
     return result if default is None else F.coalesce(result, F.lit(float(default)))
 
 
+def round_half_even(c: str | Column, digits: int = 0) -> Column:
+    """Half-even rounding of the double value itself, as NumPy rounds.
+
+    ``bround`` rounds the shortest decimal form instead, so 0.575 (stored a
+    little below 0.575) would go up to 0.58 there but down to 0.57 here.
+    """
+    scale = float(10 ** digits)
+    return F.rint(col(c).cast("double") * scale) / scale if digits else F.rint(col(c).cast("double"))
+
+
 def ieee_div(num: str | Column, den: str | Column) -> Column:
     """num / den as a double with IEEE results for a zero divisor: +inf, -inf, or NaN for 0 / 0."""
     n, d = col(num).cast("double"), col(den).cast("double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from intentlake.functions.columns import safe_div, valid_probability
+from intentlake.functions.columns import round_half_even, safe_div, valid_probability
 from intentlake.functions.ordered import _bounds, bucket_of, running_totals
 from intentlake.operators.scores import decision
 
@@ -34,7 +34,7 @@ def rank_batch(tiers: DataFrame, current: DataFrame) -> DataFrame:
     df = tiers.join(current.select("visitorid", "decision"), "visitorid")
     ranked = rank_rows(df, "purchase_intent_score", "visitorid")
     return ranked.select("visitorid", "purchase_intent_score",
-                         F.bround(F.col("purchase_intent_score") * 100, 2).alias("score_pct"),
+                         round_half_even(F.col("purchase_intent_score") * 100, 2).alias("score_pct"),
                          "tier", (F.col("decision") == 1).alias("target_now"), "rank")
 
 

@@ -1,6 +1,7 @@
 """Feature health, upload and anomaly queries against their DuckDB oracles."""
 
 import pytest
+from pyspark.sql.functions import col as spark_col
 
 from intentlake.plans import quality as q
 from tests.oracle import assert_matches
@@ -46,3 +47,12 @@ def test_ieee_division(spark):
     got = [r["r"] for r in rows]
     assert got[0] == math.inf and got[1] == -math.inf and math.isnan(got[2]) and got[3] == 1.5
     assert got[4] is None and got[5] is None
+
+
+def test_round_half_even_uses_the_binary_value(spark):
+    from intentlake.functions.columns import round_half_even
+    rows = spark.createDataFrame([(0.00575,), (0.125,), (2.5,), (3.5,), (-0.125,), (None,)], "x double").select(
+        round_half_even(spark_col("x") * 100, 2).alias("p"), round_half_even("x").alias("r")).collect()
+    assert [r["p"] for r in rows[:5]] == [0.57, 12.5, 250.0, 350.0, -12.5]
+    assert [r["r"] for r in rows[:5]] == [0.0, 0.0, 2.0, 4.0, -0.0]
+    assert rows[5]["p"] is None
