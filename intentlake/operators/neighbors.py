@@ -380,12 +380,14 @@ def _cell_reduce(mode: str, eps: float):
     count:  (query id, total weight ``ml`` of the members within eps, -)
     cross:  (query component, member component within eps, -) for each distinct other component
     border: (query id, cluster of the nearest member within eps, its distance); ties to the smaller cluster
+    Each block of queries is reduced with whole-array operations.
     """
     def run(q: pd.DataFrame, m: pd.DataFrame) -> pd.DataFrame:
         if q.empty or m.empty:
             return pd.DataFrame({"a": pd.array([], dtype="Int64"), "b": pd.array([], dtype="Int64"), "d": []})
-        qx = np.array(q["v"].tolist(), dtype="float64").reshape(len(q), -1)
-        mx = np.array(m["mv"].tolist(), dtype="float64").reshape(len(m), -1)
+        dims = len(q["v"].iloc[0])
+        qx = _stack(q["v"], dims)
+        mx = _stack(m["mv"], dims)
         qid = q["qx"].to_numpy(dtype="int64")
         mlab = m["ml"].to_numpy(dtype="int64")
         a, b, d = [], [], []
@@ -394,27 +396,32 @@ def _cell_reduce(mode: str, eps: float):
             dist = np.sqrt(((qx[sl, None, :] - mx[None, :, :]) ** 2).sum(axis=2))
             near = dist <= eps
             if mode == "count":
-                a.extend(qid[sl].tolist())
-                b.extend((near @ mlab).tolist())
-                d.extend([0.0] * near.shape[0])
-                continue
-            for row in range(near.shape[0]):
-                hit = np.flatnonzero(near[row])
-                if not len(hit):
-                    continue
-                if mode == "cross":
-                    for lab in np.unique(mlab[hit]):
-                        if lab != qid[start + row]:
-                            a.append(int(qid[start + row]))
-                            b.append(int(lab))
-                            d.append(0.0)
-                else:
-                    dd = dist[row, hit]
-                    best = dd.min()
-                    a.append(int(qid[start + row]))
-                    b.append(int(mlab[hit][dd == best].min()))
-                    d.append(float(best))
-        return pd.DataFrame({"a": pd.array(a, dtype="Int64"), "b": pd.array(b, dtype="Int64"), "d": d})
+                a.append(qid[sl])
+                b.append(near @ mlab)
+                d.append(np.zeros(near.shape[0]))
+            elif mode == "cross":
+                qi, mi = np.nonzero(near)
+                pairs = np.stack([qid[sl][qi], mlab[mi]], axis=1)
+                pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+                if len(pairs):
+                    pairs = np.unique(pairs, axis=0)
+                    a.append(pairs[:, 0])
+                    b.append(pairs[:, 1])
+                    d.append(np.zeros(len(pairs)))
+            else:
+                masked = np.where(near, dist, np.inf)
+                best = masked.min(axis=1)
+                found = np.isfinite(best)
+                if found.any():
+                    tie = masked[found] == best[found][:, None]
+                    label = np.where(tie, mlab[None, :], np.iinfo(np.int64).max).min(axis=1)
+                    a.append(qid[sl][found])
+                    b.append(label)
+                    d.append(best[found])
+        if not a:
+            return pd.DataFrame({"a": pd.array([], dtype="Int64"), "b": pd.array([], dtype="Int64"), "d": []})
+        return pd.DataFrame({"a": pd.array(np.concatenate(a), dtype="Int64"),
+                             "b": pd.array(np.concatenate(b), dtype="Int64"), "d": np.concatenate(d)})
     return run
 
 
