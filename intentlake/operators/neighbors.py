@@ -508,9 +508,11 @@ def density_clusters(df: DataFrame, key: str, cols, eps: float, min_samples: int
     cores = flagged.filter("core")
     local = cores.groupBy("cell").applyInPandas(_local_components(eps), "id long, comp long")
     cores_c = cut_lineage(cores.join(local, "id"))
-    links = _cell_pass(cells, cores_c.withColumn("qx", F.col("comp")), cores_c.withColumn("ml", F.col("comp")),
-                       eps, "cross").select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct()
-    nodes = cores_c.select(F.col("comp").alias("id")).distinct()
+    # the component graph is read in every propagation round: written once here
+    links = cut_lineage(_cell_pass(cells, cores_c.withColumn("qx", F.col("comp")),
+                                   cores_c.withColumn("ml", F.col("comp")), eps, "cross")
+                        .select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
+    nodes = cut_lineage(cores_c.select(F.col("comp").alias("id")).distinct())
     return cells, flagged, cores_c, nodes, links
 
 
