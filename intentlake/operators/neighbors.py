@@ -374,6 +374,23 @@ _PASS_SCHEMA = T.StructType([T.StructField("a", T.LongType()), T.StructField("b"
                              T.StructField("d", T.DoubleType())])
 
 
+def _within(qb: np.ndarray, mx: np.ndarray, mn: np.ndarray, eps: float) -> np.ndarray:
+    """Boolean (queries x members) matrix of distance <= eps.
+
+    Squared distances come from one matrix product; the few pairs whose
+    distance lies within 1e-9 of eps are measured again directly, so the
+    comparison is the same as on exact differences.
+    """
+    d = (qb ** 2).sum(axis=1)[:, None] + mn[None, :] - 2.0 * (qb @ mx.T)
+    np.maximum(d, 0.0, out=d)
+    np.sqrt(d, out=d)
+    near = d <= eps
+    qi, mi = np.nonzero(np.abs(d - eps) <= 1e-9 * max(1.0, eps))
+    if len(qi):
+        near[qi, mi] = np.sqrt(((qb[qi] - mx[mi]) ** 2).sum(axis=1)) <= eps
+    return near
+
+
 def _cell_reduce(mode: str, eps: float):
     """Cell-side reducers of the density passes; each emits at most a few rows per query.
 
@@ -391,10 +408,14 @@ def _cell_reduce(mode: str, eps: float):
         qid = q["qx"].to_numpy(dtype="int64")
         mlab = m["ml"].to_numpy(dtype="int64")
         a, b, d = [], [], []
+        mn = (mx ** 2).sum(axis=1)
         for start in range(0, len(q), 512):
             sl = slice(start, start + 512)
-            dist = np.sqrt(((qx[sl, None, :] - mx[None, :, :]) ** 2).sum(axis=2))
-            near = dist <= eps
+            if mode == "border":
+                dist = np.sqrt(((qx[sl, None, :] - mx[None, :, :]) ** 2).sum(axis=2))
+                near = dist <= eps
+            else:
+                near = _within(qx[sl], mx, mn, eps)
             if mode == "count":
                 a.append(qid[sl])
                 b.append(near @ mlab)
@@ -475,7 +496,10 @@ def distinct_points(df: DataFrame, key: str, cols) -> DataFrame:
     return grouped.select("id", F.array(*[f"_x{i}" for i in range(len(cols))]).alias("v"), "w")
 
 
-def neighbour_counts(df: DataFrame, key: str, cols, eps: float, leaf_rows: int = 1024):
+DENSITY_LEAF_ROWS = 1024
+
+
+def neighbour_counts(df: DataFrame, key: str, cols, eps: float, leaf_rows: int = DENSITY_LEAF_ROWS):
     """Kd cells over the distinct vectors and, per vector, the number of rows within
     ``eps`` (its own copies included): ``(id, v, w, cell, n)``."""
     pts = cut_lineage(distinct_points(df, key, cols))
@@ -488,7 +512,7 @@ def neighbour_counts(df: DataFrame, key: str, cols, eps: float, leaf_rows: int =
     return cells, counted
 
 
-def density_clusters(df: DataFrame, key: str, cols, eps: float, min_samples: int, leaf_rows: int = 1024,
+def density_clusters(df: DataFrame, key: str, cols, eps: float, min_samples: int, leaf_rows: int = DENSITY_LEAF_ROWS,
                      counted=None):
     """Exact DBSCAN labels of the distinct vectors, with only per-query reductions crossing cells.
 
