@@ -115,40 +115,40 @@ def train_quality_model(examples: DataFrame) -> QualityModel:
     return QualityModel(np.frombuffer(fitted.weights, np.float32), fitted.bias)
 
 
-def _score(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _score(shipped, kept: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = model.value.weights.astype(np.float64), model.value.bias
+        weights, bias = shipped.value.weights.astype(np.float64), shipped.value.bias
         for batch in batches:
             scores = [np.zeros(0)]
-            for slot, row, rows in features(batch["text"]):
+            for slot, row, rows in features(batch["_scored"]):
                 mean = np.bincount(row, weights[slot], rows) / np.maximum(np.bincount(row, minlength=rows), 1)
                 scores.append(1 / (1 + np.exp(-np.clip(mean + bias, -30, 30))))
-            names = [n for n in batch.schema.names if n != "text"]
-            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(np.concatenate(scores))],
-                                             [*names, "score"])
+            yield pa.RecordBatch.from_arrays([*(batch[n] for n in kept), pa.array(np.concatenate(scores))], [*kept, "score"])
     return score
 
 
-def score_quality(documents: DataFrame, model: QualityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The probability, from 0 to 1, that each document is of good quality: ``doc_id`` and ``score``.
+def score_quality(documents: DataFrame, model: QualityModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """Add ``score``, the probability from 0 to 1 that a document is of good quality, to the columns ``keep``.
 
-    One row per document row. Null and empty texts score what the model says of a text without features. Only the
-    text is looked at.
+    One row per document row, with all columns if ``keep`` is not given; a column named ``score`` is replaced. Null and
+    empty texts score what the model says of a text without features. Only the text is looked at.
     """
-    rows = documents.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
-    shipped = documents.sparkSession.sparkContext.broadcast(model)
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(_score(shipped), f"id {kind}, score double").withColumnRenamed("id", doc_id)
+    kept = [c for c in (documents.columns if keep is None else keep) if c != "score"]
+    schema = documents.select(*kept).schema.add("score", "double")
+    rows = documents.select(*kept, F.col(text).cast("string").alias("_scored"))
+    return rows.mapInArrow(_score(documents.sparkSession.sparkContext.broadcast(model), kept), schema)
 
 
-def corpus_model(spark: SparkSession, base_dir: str) -> QualityModel:
-    """The model fitted on the labelled documents outside the held-out fold."""
+def corpus_model(documents: DataFrame, base_dir: str) -> QualityModel:
+    """The model fitted on those of ``documents`` that have a label and are outside the held-out fold."""
+    spark = documents.sparkSession
     labels = load(spark, base_dir, "labels").filter(fold_of("doc_id", HELD_OUT_FOLDS) != 0)
-    return train_quality_model(labelled_texts(load(spark, base_dir, "documents"), labels, "quality", TRAINING_ROWS))
+    return train_quality_model(labelled_texts(documents, labels, "quality", TRAINING_ROWS))
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """A quality score for every document, and whether it was held out from training."""
-    scored = score_quality(load(spark, base_dir, "documents"), corpus_model(spark, base_dir))
+    documents = load(spark, base_dir, "documents")
+    scored = score_quality(documents, corpus_model(documents, base_dir), keep=["doc_id"])
     return scored.select("doc_id", (fold_of("doc_id", HELD_OUT_FOLDS) == 0).alias("held_out"), "score",
                          (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
