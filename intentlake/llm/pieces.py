@@ -29,6 +29,8 @@ from intentlake.sources.tables import load
 DICTIONARY_WORDS = 200_000
 DICTIONARY_WORD_CHARS = 40
 MODEL_FILE = "piece_bpe_32k.model"
+#: Documents whose tokens a task holds before it hands them on.
+RESULT_ROWS = 500
 _SPACE = "▁"
 #: What is encoded on its own: a word with the spaces before it, spaces at the end, or a single control character.
 _UNIT = re.compile(r"[\t\n\r]| *[^ \t\n\r]+| +")
@@ -45,6 +47,7 @@ class PieceTable:
 
     def __post_init__(self) -> None:
         self.longest = max(map(len, self.pieces), default=1)
+        self.beginnings = {p[:i] for p in self.pieces for i in range(1, len(p))}
         self.unknown = min((s for _, s in self.pieces.values()), default=0.0) - 10.0
 
 
@@ -79,23 +82,39 @@ def split_unit(unit: str, table: PieceTable) -> tuple[int, ...]:
 
     A character that no piece covers is written as its bytes.
     """
-    best: list[tuple[float, int, tuple[int, ...]]] = [(0.0, 0, ())]
-    for end in range(1, len(unit) + 1):
-        choice = None
-        for start in range(max(end - table.longest, 0), end):
-            found = table.pieces.get(unit[start:end])
+    size, pieces, beginnings = len(unit), table.pieces, table.beginnings
+    score: list[float | None] = [0.0] + [None] * size
+    back, ids = [0] * (size + 1), [0] * (size + 1)
+    written_out = False
+    for start in range(size):
+        so_far = score[start]
+        for end in range(start + 1, size + 1):
+            piece = unit[start:end]
+            found = pieces.get(piece)
             if found is not None:
-                score = best[start][0] + found[1]
-                if choice is None or score > choice[0]:
-                    choice = score, start, (found[0],)
-        if choice is None or (unit[end - 1] not in table.pieces and best[end - 1][0] + table.unknown > choice[0]):
-            choice = best[end - 1][0] + table.unknown, end - 1, tuple(table.bytes[b] for b in unit[end - 1].encode())
-        best.append(choice)
-    path, at = [], len(unit)
+                reached = so_far + found[1]
+                if score[end] is None or reached > score[end]:
+                    score[end], back[end], ids[end] = reached, start, found[0]
+            elif end == start + 1:
+                reached = so_far + table.unknown
+                if score[end] is None or reached > score[end]:
+                    score[end], back[end], ids[end] = reached, start, [table.bytes[b] for b in piece.encode()]
+                    written_out = True
+            if piece not in beginnings:
+                break
+    path, at = [], size
     while at:
-        path.append(best[at][2])
-        at = best[at][1]
-    return tuple(i for ids in reversed(path) for i in ids)
+        path.append(ids[at])
+        at = back[at]
+    path.reverse()
+    if written_out:
+        return tuple(i for part in path for i in (part if isinstance(part, list) else (part,)))
+    return tuple(path)
+
+
+def join_pieces(ids: list[int], texts: list[bytes]) -> str:
+    """The text that ids stand for, without the space that was put before it."""
+    return b"".join([texts[i] for i in ids])[1:].decode()
 
 
 def _best_path(length: Column, edges: Column) -> Column:
@@ -116,18 +135,15 @@ def frequent_words(texts: DataFrame, text: str, most: int) -> DataFrame:
     words = texts.select(F.explode(F.split(text, " ")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("times"))
     counted = written(words.filter((F.col("times") > 1) & (F.length("word").between(1, DICTIONARY_WORD_CHARS))
                                    & ~F.col("word").rlike(r"[\t\n\r]")), "word-counts")
-    least, total = 2, 0
-    # One row for each power of two and its quarters: some hundred rows at most.
-    step = F.floor(F.log2("times") * 4)
-    for row in counted.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("n"), F.min("times").alias("least")) \
-            .orderBy(F.desc("step")).collect():
-        total += row.n
-        if total > most:
-            break
-        least = row.least
-    else:
-        least = 2
-    return counted.filter(F.col("times") >= least).select("word") if total <= most or least > 2 else counted.limit(0).select("word")
+    # Words are taken from the most frequent down, in steps of a fifth or so of the count: some hundred steps at most.
+    steps = counted.groupBy(F.floor(F.log2("times") * 4).alias("step")).agg(
+        F.count(F.lit(1)).alias("words"), F.min("times").alias("least")).orderBy(F.desc("step")).collect()
+    least, total = None, 0
+    for step in steps:
+        total += step.words
+        if total <= most:
+            least = step.least
+    return counted.filter(F.col("times") >= least if least else F.lit(False)).select("word")
 
 
 def split_words(words: DataFrame, table: PieceTable) -> DataFrame:
@@ -148,29 +164,31 @@ def split_words(words: DataFrame, table: PieceTable) -> DataFrame:
 def _encode(shipped) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, words = shipped.value
-        rare: dict[str, tuple[int, ...]] = {}
-        for batch in batches:
-            values, ends = [np.zeros(0, np.int32)], [0]
-            for text in batch["text"]:
+        known = dict(words)
+        for batch in (b.slice(i, RESULT_ROWS) for b in batches for i in range(0, max(b.num_rows, 1), RESULT_ROWS)):
+            values, ends, restored = [np.zeros(0, np.int32)], [0], []
+            for text in batch["text"].to_pylist():
                 ids: list[int] = []
-                for unit in _UNIT.findall(" " + (text.as_py() or "")):
-                    found = words.get(unit) or rare.get(unit)
+                text = text or ""
+                for unit in _UNIT.findall(" " + text):
+                    found = known.get(unit)
                     if found is None:
                         found = split_unit(unit, table)
                         if len(unit) <= DICTIONARY_WORD_CHARS:
-                            if len(rare) > DICTIONARY_WORDS:
-                                rare.clear()
-                            rare[unit] = found
+                            if len(known) > 2 * DICTIONARY_WORDS:
+                                known = dict(words)
+                            known[unit] = found
                     ids += found
+                restored.append(join_pieces(ids, table.texts) == text)
                 values.append(np.array(ids, dtype=np.int32))
                 ends.append(ends[-1] + len(ids))
             tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values)))
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["text"], tokens], ["id", "text", "token_ids"])
+            yield pa.RecordBatch.from_arrays([batch["id"], tokens, pa.array(restored, pa.bool_())], ["id", "token_ids", "restored"])
     return encode
 
 
 def encode_texts(documents: DataFrame, model_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Add ``token_ids`` to ``doc_id`` and ``text``, one row per document row.
+    """``doc_id``, ``token_ids`` and ``restored``: whether the ids decode to the very text. One row per document row.
 
     A null or empty text has the one token of the space that precedes every text. Other columns are left out.
     """
@@ -179,8 +197,8 @@ def encode_texts(documents: DataFrame, model_path: str, doc_id: str = "doc_id",
     words = split_words(frequent_words(rows, "text", DICTIONARY_WORDS), table).collect()
     shipped = documents.sparkSession.sparkContext.broadcast((table, {f" {r.word}": tuple(r.ids) for r in words}))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(_encode(shipped), f"id {kind}, text string, token_ids array<int>") \
-        .withColumnsRenamed({"id": doc_id, "text": text})
+    return rows.mapInArrow(_encode(shipped), f"id {kind}, token_ids array<int>, restored boolean") \
+        .withColumnRenamed("id", doc_id)
 
 
 def decode_texts(encoded: DataFrame, model_path: str, token_ids: str = "token_ids") -> DataFrame:
@@ -190,8 +208,7 @@ def decode_texts(encoded: DataFrame, model_path: str, token_ids: str = "token_id
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = shipped.value
         for batch in batches:
-            found = [None if ids.as_py() is None else b"".join([texts[i] for i in ids.values.to_numpy()])[1:].decode()
-                     for ids in batch[token_ids]]
+            found = [None if ids is None else join_pieces(ids, texts) for ids in batch[token_ids].to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, encoded.drop("decoded").schema.add("decoded", "string"))
@@ -203,7 +220,5 @@ def default_model() -> str:
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The token ids of every document, and whether they decode to the very text."""
-    encoded = encode_texts(load(spark, base_dir, "documents"), default_model())
-    return decode_texts(encoded, default_model()).select(
-        "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
-        (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("restored"))
+    return encode_texts(load(spark, base_dir, "documents"), default_model()).select(
+        "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "restored")
