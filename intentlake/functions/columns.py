@@ -74,3 +74,15 @@ def zoned_iso_time(c: str | Column) -> Column:
 def ceil_day(ts: Column) -> Column:
     day = F.date_trunc("day", ts)
     return F.when(day == ts, ts).otherwise(day + F.expr("INTERVAL 1 DAY"))
+
+
+def correlation(a: Column, b: Column) -> Column:
+    """Pearson correlation over rows where both sides are set; null if either side is constant.
+
+    A spread within rounding noise of the values counts as none.
+    """
+    both = a.isNotNull() & b.isNotNull()
+    x, y = F.when(both, a.cast("double")), F.when(both, b.cast("double"))
+    spread = [F.stddev_pop(v) for v in (x, y)]
+    varies = [s > 1e-12 * F.max(F.abs(v)) for s, v in zip(spread, (x, y))]
+    return F.when(varies[0] & varies[1], F.covar_pop(x, y) / F.when(varies[0] & varies[1], spread[0] * spread[1]))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from intentlake.config import FEATURES
-from intentlake.functions.columns import finite, safe_div
+from intentlake.functions.columns import correlation, finite, safe_div
 from intentlake.functions.ordered import exact_quantiles, running_totals
 from intentlake.functions.reshape import feature_order, melt, widen
 from intentlake.functions.scalars import scalar_struct
@@ -131,7 +131,7 @@ def feature_correlation(df: DataFrame, key: str = "visitorid", columns=FEATURES)
     ranks = average_ranks(df, key, columns)
     n_rows = df.agg(F.count(F.lit(1)).alias("n")).scalar()
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    agg = ranks.agg(*[F.corr(f"r_{a}", f"r_{b}").alias(f"c{i}") for i, (a, b) in enumerate(pairs)],
+    agg = ranks.agg(*[correlation(F.col(f"r_{a}"), F.col(f"r_{b}")).alias(f"c{i}") for i, (a, b) in enumerate(pairs)],
                     *[F.count_if(F.col(f"r_{a}").isNotNull() & F.col(f"r_{b}").isNotNull()).alias(f"n{i}")
                       for i, (a, b) in enumerate(pairs)])
     minimum = F.greatest(F.lit(5.0), n_rows * 0.01)
