@@ -18,6 +18,8 @@ cell's own block.
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -32,46 +34,49 @@ EDGE_SCHEMA = T.StructType([
 ])
 
 
+def _median_cut(points: np.ndarray):
+    """The widest dimension and a value that leaves points on both sides (``<=`` goes left), or None."""
+    low, high = points.min(axis=0), points.max(axis=0)
+    d = int(np.argmax(high - low))
+    if not high[d] > low[d]:
+        return None
+    x = points[:, d]
+    t = float(np.median(x))
+    return d, t if t < high[d] else float(x[x < high[d]].max())
+
+
 def _grow_kd(sample: np.ndarray, leaf_rows: int, max_cells: int):
-    """Median splits on the widest dimension; returns split arrays and leaf boxes."""
-    dims = sample.shape[1] if sample.size else 1
-    feature, threshold, left, right, leaf = [], [], [], [], []
-    boxes = []
-
-    def add(idx, lo, hi):
-        node = len(feature)
-        feature.append(-1)
-        threshold.append(0.0)
-        left.append(-1)
-        right.append(-1)
-        leaf.append(-1)
-        pts = sample[idx] if len(idx) else np.zeros((0, dims))
-        can_split = len(idx) > leaf_rows and len(boxes) + (len(feature) - len(boxes)) < 2 * max_cells
-        if can_split:
-            spread = pts.max(axis=0) - pts.min(axis=0)
-            d = int(np.argmax(spread))
-            if spread[d] > 0:
-                t = float(np.median(pts[:, d]))
-                go = pts[:, d] <= t
-                if go.all():
-                    go = pts[:, d] < t
-                if go.any() and not go.all():
-                    feature[node], threshold[node] = d, t
-                    lhi, rlo = hi.copy(), lo.copy()
-                    lhi[d], rlo[d] = t, t
-                    left[node] = add(idx[go], lo, lhi)
-                    right[node] = add(idx[~go], rlo, hi)
-                    return node
-        leaf[node] = len(boxes)
-        boxes.append((lo.copy(), hi.copy()))
-        return node
-
-    add(np.arange(len(sample)), np.full(dims, -np.inf), np.full(dims, np.inf))
+    """Median splits of the fullest cell first, so that a spent budget leaves cells of like size.
+
+    Returns the split arrays and the boxes of the leaves.
+    """
+    dims = sample.shape[1]
+    feature, threshold, left, right = [-1], [0.0], [-1], [-1]
+    cells = [(-len(sample), 0, np.arange(len(sample)), np.full(dims, -np.inf), np.full(dims, np.inf))]
+    leaves = []
+    while cells and len(cells) + len(leaves) < max_cells:
+        size, node, idx, lo, hi = heapq.heappop(cells)
+        cut = _median_cut(sample[idx]) if -size > leaf_rows else None
+        if cut is None:
+            leaves.append((node, lo, hi))
+            continue
+        d, t = feature[node], threshold[node] = cut
+        go = sample[idx, d] <= t
+        lhi, rlo = hi.copy(), lo.copy()
+        lhi[d] = rlo[d] = t
+        for side, own, box in ((left, idx[go], (lo, lhi)), (right, idx[~go], (rlo, hi))):
+            side[node] = len(feature)
+            heapq.heappush(cells, (-len(own), len(feature), own, *box))
+            feature.append(-1)
+            threshold.append(0.0)
+            left.append(-1)
+            right.append(-1)
+    leaves += [(node, lo, hi) for _, node, _, lo, hi in cells]
+    leaf = np.full(len(feature), -1)
+    leaf[[node for node, _, _ in leaves]] = np.arange(len(leaves))
     tree = {"feature": np.array(feature), "threshold": np.array(threshold), "left": np.array(left),
-            "right": np.array(right), "leaf": np.array(leaf)}
-    lo = np.array([b[0] for b in boxes])
-    hi = np.array([b[1] for b in boxes])
-    return tree, lo, hi
+            "right": np.array(right), "leaf": leaf}
+    return tree, np.array([lo for _, lo, _ in leaves]), np.array([hi for _, _, hi in leaves])
 
 
 def _leaf_of(x: np.ndarray, tree) -> np.ndarray:
@@ -90,16 +95,20 @@ def _leaf_of(x: np.ndarray, tree) -> np.ndarray:
 
 
 class KdCells:
-    """A kd partition of the points of ``df`` (columns ``id`` and array ``v``)."""
+    """A kd partition of the points of ``df`` (columns ``id`` and array ``v``).
+
+    The tree is grown from about 16 sampled points per cell (100,000 at least, a million at most with 65,536
+    cells), so that cells hold like numbers of rows at every table size.
+    """
 
     def __init__(self, df: DataFrame, dims: int, leaf_rows: int = 1024, max_cells: int = 65536,
                  sample_rows: int = 100_000, seed: int = 7):
         n = df.count()
-        frac = min(1.0, sample_rows / max(n, 1))
-        h = F.abs(F.xxhash64("id", F.lit(seed))) % 1_000_000
-        sample = df.filter(h < int(frac * 1_000_000)) if frac < 1.0 else df
-        rows = sample.select("v").collect()
-        x = np.array([r["v"] for r in rows], dtype="float64").reshape(-1, dims)
+        wanted = max(sample_rows, 16 * min(max_cells, n // leaf_rows))
+        frac = min(1.0, wanted / max(n, 1))
+        sample = df.filter(F.xxhash64("id", F.lit(seed)) < int((frac - 0.5) * 2 ** 64)) if frac < 1.0 else df
+        x = sample.select(*[F.col("v")[i].alias(f"v{i}") for i in range(dims)]).toPandas() \
+            .to_numpy(dtype="float64").reshape(-1, dims)
         leaf_sample = max(1, int(leaf_rows * frac))
         self.tree, self.lo, self.hi = _grow_kd(x, leaf_sample, max_cells)
         self.dims = dims
@@ -446,18 +455,35 @@ def _cell_reduce(mode: str, eps: float):
     return run
 
 
-def _cell_pass(cells: KdCells, queries: DataFrame, members: DataFrame, eps: float, mode: str) -> DataFrame:
-    """Run a reducer for every query against its home cell and every other cell within ``eps``.
+#: Queries that one task answers from a cell; a cell asked by more of them is copied to several tasks.
+ASKS_PER_TASK = 50_000
 
-    ``queries``: (id, v, cell, qx); ``members``: (id, v, cell, ml).
-    """
-    mside = members.select("cell", F.col("id").alias("mid"), F.col("v").alias("mv"), "ml").groupBy("cell")
-    home = queries.select("cell", "v", "qx").groupBy("cell").cogroup(mside).applyInPandas(
+
+def _ask_home(queries: DataFrame, members: DataFrame, eps: float, mode: str) -> DataFrame:
+    """Run a reducer for every query (id, v, cell, qx) against the members (id, v, cell, ml) of its home cell."""
+    mside = members.select(F.col("cell").alias("at"), F.col("v").alias("mv"), "ml").groupBy("at")
+    return queries.select("cell", "v", "qx").groupBy("cell").cogroup(mside).applyInPandas(
         _cell_reduce(mode, eps), _PASS_SCHEMA)
+
+
+def _ask_others(cells: KdCells, queries: DataFrame, members: DataFrame, eps: float, mode: str) -> DataFrame:
+    """Run a reducer for every query against every other cell within ``eps``."""
     asks = cells.requests(queries.withColumn("radius", F.lit(float(eps))))
-    asked = asks.join(queries.select("id", "qx"), "id").select("cell", "v", "qx")
-    other = asked.groupBy("cell").cogroup(mside).applyInPandas(_cell_reduce(mode, eps), _PASS_SCHEMA)
-    return home.unionByName(other)
+    asked = cut_lineage(asks.join(queries.select("id", "qx"), "id").select("cell", "v", "qx"))
+    blocks = F.broadcast(asked.groupBy("cell").agg(  # one row per kd cell
+        F.ceil(F.count(F.lit(1)) / ASKS_PER_TASK).cast("int").alias("blocks")))
+    qside = asked.join(blocks, "cell").select(
+        "cell", F.pmod(F.xxhash64("v", "qx"), "blocks").cast("int").alias("block"), "v", "qx")
+    mside = members.join(blocks, "cell").select(
+        F.col("cell").alias("at"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part"),
+        F.col("v").alias("mv"), "ml")
+    return qside.groupBy("cell", "block").cogroup(mside.groupBy("at", "part")).applyInPandas(
+        _cell_reduce(mode, eps), _PASS_SCHEMA)
+
+
+def _cell_pass(cells: KdCells, queries: DataFrame, members: DataFrame, eps: float, mode: str) -> DataFrame:
+    """Run a reducer for every query against its home cell and every other cell within ``eps``."""
+    return _ask_home(queries, members, eps, mode).unionByName(_ask_others(cells, queries, members, eps, mode))
 
 
 def _local_components(eps: float):
@@ -499,17 +525,55 @@ def distinct_points(df: DataFrame, key: str, cols) -> DataFrame:
 DENSITY_LEAF_ROWS = 1024
 
 
-def neighbour_counts(df: DataFrame, key: str, cols, eps: float, leaf_rows: int = DENSITY_LEAF_ROWS):
-    """Kd cells over the distinct vectors and, per vector, the number of rows within
-    ``eps`` (its own copies included): ``(id, v, w, cell, n)``."""
+def neighbour_counts(df: DataFrame, key: str, cols, eps: float, enough: int, leaf_rows: int = DENSITY_LEAF_ROWS):
+    """Kd cells over the distinct vectors and, per vector, the number ``n`` of rows within ``eps`` (its own copies
+    included): ``(id, v, w, cell, n)``.
+
+    A vector with ``enough`` rows in its home cell asks no other cell: its ``n`` is a lower bound then.
+    """
     pts = cut_lineage(distinct_points(df, key, cols))
     cells = KdCells(pts, len(cols), leaf_rows)
     members = cut_lineage(cells.assign(pts))
-    counts = _cell_pass(cells, members.withColumn("qx", F.col("id")), members.withColumn("ml", F.col("w")),
-                        eps, "count").groupBy("a").agg(F.sum("b").alias("n"))
-    counted = cut_lineage(members.join(counts.withColumnRenamed("a", "id"), "id", "left")
-                          .withColumn("n", F.coalesce(F.col("n"), F.lit(0))))
-    return cells, counted
+    weighted = members.withColumn("ml", F.col("w"))
+    home = _ask_home(members.withColumn("qx", F.col("id")), weighted, eps, "count")
+    counted = cut_lineage(members.join(home.select(F.col("a").alias("id"), F.col("b").alias("n")), "id"))
+    short = counted.filter(F.col("n") < enough).withColumn("qx", F.col("id"))
+    others = _ask_others(cells, short, weighted, eps, "count").groupBy(F.col("a").alias("id")).agg(
+        F.sum("b").alias("more"))
+    return cells, cut_lineage(counted.join(others, "id", "left").select(
+        "id", "v", "w", "cell", (F.col("n") + F.coalesce("more", F.lit(0))).alias("n")))
+
+
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Connected components by min-label propagation with pointer jumping; label = smallest id.
+
+    ``edges`` (src, dst) hold every link in both directions.
+    """
+    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
+    while True:
+        via = edges.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "nl"), "dst") \
+            .groupBy("src").agg(F.min("nl").alias("nl"))
+        step = labels.join(via.withColumnRenamed("src", "id"), "id", "left").select(
+            "id", F.least("label", F.coalesce("nl", "label")).alias("label"))
+        jump = cut_lineage(step.join(step.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left")
+                           .select("id", F.least("label", F.coalesce("ll", "label")).alias("label")))
+        changed = jump.join(labels.withColumnRenamed("label", "old"), "id").filter(
+            F.col("label") != F.col("old")).limit(1).count()
+        labels = jump
+        if changed == 0:
+            return labels
+
+
+def _component_links(cells: KdCells, queries: DataFrame, cores: DataFrame, eps: float) -> DataFrame:
+    """(src, dst), both ways, for the components of ``queries`` and the other components with a core within ``eps``."""
+    found = _cell_pass(cells, queries.withColumn("qx", F.col("comp")), cores.withColumn("ml", F.col("comp")), eps, "cross")
+    ends = F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
+                   F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))
+    return cut_lineage(found.select(F.inline(ends)).distinct())  # read in every propagation round: written once
+
+
+#: Cores of each in-cell component that look for neighbouring components before all others do.
+SCOUTS = 8
 
 
 def density_clusters(df: DataFrame, key: str, cols, eps: float, min_samples: int, leaf_rows: int = DENSITY_LEAF_ROWS,
@@ -520,23 +584,31 @@ def density_clusters(df: DataFrame, key: str, cols, eps: float, min_samples: int
     1. weighted neighbour counts within eps (with the point itself) give the cores;
     2. cores are joined into components inside each cell; a component pair
        is linked when some core of one lies within eps of a core of the
-       other, and components of that small graph are merged;
+       other. A few scouts of each component find most links; then every
+       core outside the largest merged component looks for what they missed
+       (a link always has an end there);
     3. a non-core point within eps of a core joins the nearest core's
        cluster (ties to the smaller cluster id); the rest are noise.
     Returns the cells, every point with its neighbour count and core flag,
-    the cores with their in-cell component, and the component graph (nodes
-    and links) whose connected components are the clusters.
+    the cores with their merged component, and the component graph (nodes
+    and links) whose connected components are the clusters. ``counted`` comes
+    from ``neighbour_counts`` with ``enough`` of ``min_samples`` or more.
     """
-    cells, counts = counted or neighbour_counts(df, key, cols, eps, leaf_rows)
+    cells, counts = counted or neighbour_counts(df, key, cols, eps, min_samples, leaf_rows)
     flagged = counts.withColumn("core", F.col("n") >= min_samples)
     cores = flagged.filter("core")
     local = cores.groupBy("cell").applyInPandas(_local_components(eps), "id long, comp long")
-    cores_c = cut_lineage(cores.join(local, "id"))
-    # the component graph is read in every propagation round: written once here
-    links = cut_lineage(_cell_pass(cells, cores_c.withColumn("qx", F.col("comp")),
-                                   cores_c.withColumn("ml", F.col("comp")), eps, "cross")
-                        .select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
-    nodes = cut_lineage(cores_c.select(F.col("comp").alias("id")).distinct())
+    in_cell = cut_lineage(cores.join(local, "id"))
+    scouts = in_cell.groupBy("comp").agg(F.array_distinct(F.array(*[
+        F.min_by("id", F.xxhash64("id", F.lit(i))) for i in range(SCOUTS)])).alias("ids"))
+    scouting = in_cell.join(scouts.select(F.explode("ids").alias("id")), "id", "left_semi")
+    merged = components(in_cell.select(F.col("comp").alias("id")).distinct(),
+                        _component_links(cells, scouting, in_cell, eps))
+    cores_c = cut_lineage(in_cell.join(merged.withColumnRenamed("id", "comp"), "comp")
+                          .drop("comp").withColumnRenamed("label", "comp"))
+    nodes = cut_lineage(cores_c.groupBy(F.col("comp").alias("id")).count())
+    largest = nodes.select(F.max_by("id", "count")).scalar()
+    links = _component_links(cells, cores_c.filter(F.col("comp") != largest), cores_c, eps)
     return cells, flagged, cores_c, nodes, links
 
 

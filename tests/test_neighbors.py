@@ -62,3 +62,22 @@ def test_knn_rows_with_repeated_vectors(spark, include_self):
         assert list(rows["rank"]) == list(range(1, 13))
         assert list(rows["dst"]) == [e[0] for e in want[src]]
         assert np.allclose(rows["distance"], [e[1] for e in want[src]])
+
+
+def test_cells_stay_alike_when_the_budget_is_spent():
+    from intentlake.operators.neighbors import _grow_kd, _leaf_of
+    rng = np.random.default_rng(2)
+    sample, rows = rng.normal(size=(16_000, 3)), rng.normal(size=(200_000, 3))
+    tree, lo, hi = _grow_kd(sample, 1, 1_000)
+    assert len(lo) == 1_000
+    cell = _leaf_of(rows, tree)
+    assert np.bincount(cell, minlength=1_000).max() < 5 * len(rows) / 1_000
+    assert ((rows >= lo[cell]) & (rows <= hi[cell])).all()
+
+
+def test_a_value_held_by_most_points_gets_a_cell_of_its_own():
+    from intentlake.operators.neighbors import _grow_kd, _leaf_of
+    x = np.concatenate([np.linspace(0, 1, 40), np.full(100, 2.0)])[:, None]
+    tree, _, _ = _grow_kd(x, 50, 16)
+    cell = _leaf_of(x, tree)
+    assert len(set(cell[40:])) == 1 and not set(cell[:40]) & set(cell[40:])
