@@ -107,6 +107,7 @@ def _vector(features, scaled: bool):
 
 def _mllib(name: str, estimator_factory, train: DataFrame, features, label: str, scaled: bool,
            weighted: bool, deployable: bool = True, margin_from_raw: float | None = None) -> FittedModel:
+    """``margin_from_raw`` times the raw prediction is the exact margin, for learners whose raw prediction is one."""
     stages, vec = _vector(features, scaled)
     data = with_balanced_weight(train, label) if weighted else train
     est = estimator_factory(vec)
@@ -116,7 +117,7 @@ def _mllib(name: str, estimator_factory, train: DataFrame, features, label: str,
         out = model.transform(df)
         p = vector_to_array("probability")[1]
         cols = [c for c in df.columns]
-        margin = _logit(p)
+        margin = _logit(p) if margin_from_raw is None else margin_from_raw * vector_to_array("rawPrediction")[1]
         return out.select(*cols, p.alias("score"), margin.alias("margin"))
     return FittedModel(name, tuple(features), apply, deployable, spark_model=model)
 
@@ -124,7 +125,7 @@ def _mllib(name: str, estimator_factory, train: DataFrame, features, label: str,
 def fit_logistic(train, features=FEATURES, label="converted", max_iter=1000, reg=0.0) -> FittedModel:
     return _mllib("logistic_regression", lambda v: LogisticRegression(
         featuresCol=v, labelCol=label, weightCol="weight", maxIter=max_iter, regParam=reg,
-        standardization=False), train, features, label, scaled=True, weighted=True)
+        standardization=False), train, features, label, scaled=True, weighted=True, margin_from_raw=1.0)
 
 
 def fit_decision_tree(train, features=FEATURES, label="converted", depth=10, leaf=30, seed=42) -> FittedModel:
@@ -148,7 +149,7 @@ def fit_boosted_trees(train, features=FEATURES, label="converted", preset="class
     rounds, rate, depth, sub = BOOSTED_PRESETS[preset]
     return _mllib(f"boosted_trees_{preset}", lambda v: GBTClassifier(
         featuresCol=v, labelCol=label, weightCol="weight", maxIter=rounds, stepSize=rate, maxDepth=depth,
-        subsamplingRate=sub, seed=seed), train, features, label, scaled=False, weighted=True)
+        subsamplingRate=sub, seed=seed), train, features, label, scaled=False, weighted=True, margin_from_raw=2.0)
 
 
 def _class_moments(train: DataFrame, features, label: str):
@@ -225,8 +226,7 @@ def fit_discriminant(train, features=FEATURES, label="converted", kind="lda", re
 
     def apply(df):
         s = _scaled(df, features, mean, std)
-        m = F.least(F.greatest(margin, F.lit(-40.0)), F.lit(40.0))
-        return s.select(*df.columns, (1 / (1 + F.exp(-m))).alias("score"), m.alias("margin"))
+        return s.select(*df.columns, (1 / (1 + F.exp(-margin))).alias("score"), margin.alias("margin"))
     return FittedModel(kind, tuple(features), apply)
 
 
@@ -250,8 +250,7 @@ def fit_gaussian_nb(train, features=FEATURES, label="converted", var_smoothing=1
             terms = terms + sign * (F.lit(-0.5 * math.log(2 * math.pi * v)) - (F.col(c) - mu) ** 2 / (2 * v))
 
     def apply(df):
-        m = F.least(F.greatest(terms, F.lit(-40.0)), F.lit(40.0))
-        return df.select(*df.columns, (1 / (1 + F.exp(-m))).alias("score"), m.alias("margin"))
+        return df.select(*df.columns, (1 / (1 + F.exp(-terms))).alias("score"), terms.alias("margin"))
     return FittedModel("gaussian_nb", tuple(features), apply)
 
 

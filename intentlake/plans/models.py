@@ -388,5 +388,6 @@ def dependence_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def representative_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
-    scores = score_visitors(spark, base_dir).select("visitorid", F.col("purchase_intent_score").alias("score"))
+    scores = cut_lineage(score_visitors(spark, base_dir).select("visitorid",
+                                                                F.col("purchase_intent_score").alias("score")))
     return xp.representative_visitors(scores, contributions_of(spark, base_dir))

@@ -85,10 +85,11 @@ def write_clean_events(clean: DataFrame, path: str, quarantine: DataFrame | None
     """Write the clean table partitioned by event date (and the quarantine).
 
     The output is a pure function of the input, and each write replaces the
-    whole table, so a rerun after a stop yields the same table.
+    whole table, so a rerun after a stop yields the same table. Days are kept
+    together as far as their size allows; a long one is split over several tasks.
     """
     (clean.withColumn("event_date", F.to_date("event_time"))
-     .repartition("event_date")
+     .hint("rebalance", F.col("event_date"))
      .write.mode("overwrite").partitionBy("event_date").parquet(path))
     if quarantine is not None and quarantine_path:
         quarantine.write.mode("overwrite").partitionBy("reason").parquet(quarantine_path)

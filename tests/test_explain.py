@@ -32,3 +32,21 @@ def test_correlation_with_a_constant_column_is_null(spark):
     rows = spark.createDataFrame([(i, float(i), 7.0, float(-i)) for i in range(20)], "id long, a double, b double, c double")
     got = {(r.feature_a, r.feature_b): r.spearman for r in quality.feature_correlation(rows, "id", ("a", "b", "c")).collect()}
     assert got["a", "b"] is None and got["b", "c"] is None and abs(got["a", "c"] + 1) < 1e-9
+
+
+def test_linear_law_holds_far_beyond_certain_scores(spark):
+    from intentlake.operators import models
+    rows = [(i, float(i % 7), float(i % 3), int(i % 7 + i % 2 > 3)) for i in range(200)]
+    train = spark.createDataFrame(rows, "id long, a double, b double, converted int")
+    model = models.fit_logistic(train, features=("a", "b"), reg=0.01)
+    far = spark.createDataFrame([(1, 10.0, 1.0), (2, 1000.0, 1.0)], "id long, a double, b double")
+    got = {(r.id, r.feature): r.contribution
+           for r in explain.contributions(far, "id", model, {"a": 0.0, "b": 1.0}, ("a", "b")).collect()}
+    assert abs(got[2, "a"] / got[1, "a"] - 100) < 1e-6 and abs(got[2, "b"]) < 1e-9
+
+
+def test_dependence_profile_takes_medians_per_bin(spark):
+    rows = [("a", float(i // 10), float(i)) for i in range(40)]
+    got = {r.median_value: r.median_contribution for r in explain.dependence_profile(
+        spark.createDataFrame(rows, "feature string, value double, contribution double"), bins=4).collect()}
+    assert got == {0.0: 4.5, 1.0: 14.5, 2.0: 24.5, 3.0: 34.5}
