@@ -11,7 +11,7 @@ CASES = [(q.score_history, q.SCORE_HISTORY_SQL), (q.stability_ranking, q.STABILI
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_history_matches_sql(spark, folder, fn, sql):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches(fn(spark, base), sql, base)
