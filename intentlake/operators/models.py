@@ -85,14 +85,20 @@ def sample_rows(df: DataFrame, key: str, n: int, keep=(), seed: int = 42) -> Dat
 
 @dataclass
 class FittedModel:
-    """A fitted learner: ``transform`` adds ``score`` and ``margin`` columns."""
+    """A fitted learner: ``transform`` adds ``score`` and ``margin`` columns.
+
+    ``form`` names the function of ``FORMS`` that builds the same model again from its name, features, plain
+    ``params`` and, where the learner has one, its MLlib pipeline or its table of training vectors.
+    """
 
     name: str
     features: tuple
     apply: object
-    deployable: bool = True
+    form: str
     params: dict = field(default_factory=dict)
     spark_model: PipelineModel | None = None
+    vectors: DataFrame | None = None
+    deployable: bool = True
 
     def transform(self, df: DataFrame) -> DataFrame:
         return self.apply(df)
@@ -106,12 +112,17 @@ def _vector(features, scaled: bool):
 
 
 def _mllib(name: str, estimator_factory, train: DataFrame, features, label: str, scaled: bool,
-           weighted: bool, deployable: bool = True, margin_from_raw: float | None = None) -> FittedModel:
-    """``margin_from_raw`` times the raw prediction is the exact margin, for learners whose raw prediction is one."""
+           weighted: bool, margin_from_raw: float | None = None) -> FittedModel:
     stages, vec = _vector(features, scaled)
     data = with_balanced_weight(train, label) if weighted else train
     est = estimator_factory(vec)
     model = Pipeline(stages=stages + [est]).fit(data.withColumn(label, F.col(label).cast("double")))
+    return pipeline_model(name, features, {"margin_from_raw": margin_from_raw}, model)
+
+
+def pipeline_model(name: str, features, params: dict, model: PipelineModel, vectors=None) -> FittedModel:
+    """``margin_from_raw`` times the raw prediction is the exact margin, for learners whose raw prediction is one."""
+    margin_from_raw = params["margin_from_raw"]
 
     def apply(df: DataFrame) -> DataFrame:
         out = model.transform(df)
@@ -119,13 +130,15 @@ def _mllib(name: str, estimator_factory, train: DataFrame, features, label: str,
         cols = [c for c in df.columns]
         margin = _logit(p) if margin_from_raw is None else margin_from_raw * vector_to_array("rawPrediction")[1]
         return out.select(*cols, p.alias("score"), margin.alias("margin"))
-    return FittedModel(name, tuple(features), apply, deployable, spark_model=model)
+    return FittedModel(name, tuple(features), apply, "pipeline", params, spark_model=model)
 
 
-def fit_logistic(train, features=FEATURES, label="converted", max_iter=1000, reg=0.0) -> FittedModel:
+def fit_logistic(train, features=FEATURES, label="converted", max_iter=1000, reg=0.0, weighted=True) -> FittedModel:
+    """Logistic regression on scaled features, with balanced class weights unless ``weighted`` is off."""
+    weight = {"weightCol": "weight"} if weighted else {}
     return _mllib("logistic_regression", lambda v: LogisticRegression(
-        featuresCol=v, labelCol=label, weightCol="weight", maxIter=max_iter, regParam=reg,
-        standardization=False), train, features, label, scaled=True, weighted=True, margin_from_raw=1.0)
+        featuresCol=v, labelCol=label, maxIter=max_iter, regParam=reg, standardization=False, **weight),
+        train, features, label, scaled=True, weighted=weighted, margin_from_raw=1.0)
 
 
 def fit_decision_tree(train, features=FEATURES, label="converted", depth=10, leaf=30, seed=42) -> FittedModel:
@@ -221,13 +234,21 @@ def fit_discriminant(train, features=FEATURES, label="converted", kind="lda", re
     covs = {c: v + 1e-9 * np.eye(d) for c, v in covs.items()}
     prec = {c: np.linalg.inv(covs[c]) for c in (0, 1)}
     logdet = {c: float(np.linalg.slogdet(covs[c])[1]) for c in (0, 1)}
-    means = {c: mom[c][1] for c in (0, 1)}
-    margin = _quadratic_score(cols, means, prec, logdet, priors)
+    return discriminant_model(kind, features, {
+        "mean": mean.tolist(), "std": std.tolist(), "class_means": [mom[c][1].tolist() for c in (0, 1)],
+        "precisions": [prec[c].tolist() for c in (0, 1)], "logdets": [logdet[c] for c in (0, 1)],
+        "priors": [priors[c] for c in (0, 1)]})
+
+
+def discriminant_model(name: str, features, params: dict, pipeline=None, vectors=None) -> FittedModel:
+    cols = [f"_s{i}" for i in range(len(features))]
+    margin = _quadratic_score(cols, params["class_means"], [np.array(p) for p in params["precisions"]],
+                              params["logdets"], params["priors"])
 
     def apply(df):
-        s = _scaled(df, features, mean, std)
+        s = _scaled(df, features, params["mean"], params["std"])
         return s.select(*df.columns, (1 / (1 + F.exp(-margin))).alias("score"), margin.alias("margin"))
-    return FittedModel(kind, tuple(features), apply)
+    return FittedModel(name, tuple(features), apply, "discriminant", params)
 
 
 def fit_gaussian_nb(train, features=FEATURES, label="converted", var_smoothing=1e-9) -> FittedModel:
@@ -240,18 +261,23 @@ def fit_gaussian_nb(train, features=FEATURES, label="converted", var_smoothing=1
         raise ValueError("naive Bayes needs both classes")
     total_var = train.agg(*[F.var_pop(c).alias(f"v{i}") for i, c in enumerate(features)]).collect()[0]
     eps = var_smoothing * max(float(total_var[f"v{i}"] or 0.0) for i in range(len(features)))
-    n = by[0]["n"] + by[1]["n"]
-    terms = F.lit(math.log(by[1]["n"] / n) - math.log(by[0]["n"] / n))
+    indexes = range(len(features))
+    return naive_bayes_model("gaussian_nb", features, {
+        "prior_margin": math.log(by[1]["n"] / by[0]["n"]),
+        "means": [[float(by[cls][f"m{i}"]) for i in indexes] for cls in (0, 1)],
+        "variances": [[float(by[cls][f"v{i}"] or 0.0) + eps or 1e-12 for i in indexes] for cls in (0, 1)]})
+
+
+def naive_bayes_model(name: str, features, params: dict, pipeline=None, vectors=None) -> FittedModel:
+    terms = F.lit(params["prior_margin"])
     for i, c in enumerate(features):
         for cls, sign in ((1, 1.0), (0, -1.0)):
-            v = float(by[cls][f"v{i}"] or 0.0) + eps
-            v = v if v > 0 else 1e-12
-            mu = float(by[cls][f"m{i}"])
+            mu, v = params["means"][cls][i], params["variances"][cls][i]
             terms = terms + sign * (F.lit(-0.5 * math.log(2 * math.pi * v)) - (F.col(c) - mu) ** 2 / (2 * v))
 
     def apply(df):
         return df.select(*df.columns, (1 / (1 + F.exp(-terms))).alias("score"), terms.alias("margin"))
-    return FittedModel("gaussian_nb", tuple(features), apply)
+    return FittedModel(name, tuple(features), apply, "naive_bayes", params)
 
 
 def fit_adaboost(train, features=FEATURES, label="converted", rounds=80, rate=0.08, bins=32) -> FittedModel:
@@ -304,8 +330,13 @@ def fit_adaboost(train, features=FEATURES, label="converted", rounds=80, rate=0.
         c, t = features[i], edges[features[i]][j]
         stumps.append((c, t, lsign * alpha, rsign * alpha))
         score_expr = score_expr + F.when(F.col(f"b{i}") <= j, F.lit(lsign * alpha)).otherwise(F.lit(rsign * alpha))
+    return stump_model("adaboost", features, {"stumps": stumps})
+
+
+def stump_model(name: str, features, params: dict, pipeline=None, vectors=None) -> FittedModel:
+    """The summed votes of stumps (feature, threshold, vote at or below it, vote above it)."""
     final = None
-    for c, t, lv, rv in stumps:
+    for c, t, lv, rv in params["stumps"]:
         term = F.when(F.col(c) <= t, F.lit(lv)).otherwise(F.lit(rv))
         final = term if final is None else final + term
     final = final if final is not None else F.lit(0.0)
@@ -313,7 +344,7 @@ def fit_adaboost(train, features=FEATURES, label="converted", rounds=80, rate=0.
     def apply(df):
         m = F.least(F.greatest(2 * final, F.lit(-40.0)), F.lit(40.0))
         return df.select(*df.columns, (1 / (1 + F.exp(-m))).alias("score"), m.alias("margin"))
-    return FittedModel("adaboost", tuple(features), apply, params={"stumps": stumps})
+    return FittedModel(name, tuple(features), apply, "stumps", params)
 
 
 def fit_knn(train, features=FEATURES, label="converted", k=25) -> FittedModel:
@@ -325,15 +356,20 @@ def fit_knn(train, features=FEATURES, label="converted", k=25) -> FittedModel:
     until k rows are covered; a vector that straddles the k-th row
     contributes only the rows still needed, at its positive share.
     """
-    from intentlake.operators.neighbors import knn_join
     mean, std = _standardize_stats(train, features)
     cols = [f"_s{i}" for i in range(len(features))]
     members = cut_lineage(_scaled(train, features, mean, std).groupBy(*cols).agg(
         F.count(F.lit(1)).alias("_w"), F.sum(F.col(label).cast("double")).alias("_wy"))
         .withColumn("_mid", F.monotonically_increasing_id()))
+    return neighbor_model("knn", features, {"mean": mean.tolist(), "std": std.tolist(), "k": k}, vectors=members)
+
+
+def neighbor_model(name: str, features, params: dict, pipeline=None, vectors: DataFrame | None = None) -> FittedModel:
+    from intentlake.operators.neighbors import knn_join
+    cols, members, k = [f"_s{i}" for i in range(len(features))], vectors, params["k"]
 
     def apply(df):
-        q = _scaled(df, features, mean, std)
+        q = _scaled(df, features, params["mean"], params["std"])
         qv = cut_lineage(q.select(*cols).distinct().withColumn("_qid", F.monotonically_increasing_id()))
         edges = knn_join(qv, "_qid", members, "_mid", cols, k)
         ys = edges.join(members.select(F.col("_mid").alias("dst"), "_w", "_wy"), "dst")
@@ -346,9 +382,18 @@ def fit_knn(train, features=FEATURES, label="converted", k=25) -> FittedModel:
         out = q.join(scored, cols, "left")
         p = F.coalesce("score", F.lit(0.0))
         return out.select(*df.columns, p.alias("score"), _logit(p).alias("margin"))
-    return FittedModel("knn", tuple(features), apply)
+    return FittedModel(name, tuple(features), apply, "neighbors", params, vectors=vectors)
 
 
+# How to build a fitted model again from what a bundle stores of it.
+FORMS = {
+    "pipeline": pipeline_model,
+    "discriminant": discriminant_model,
+    "naive_bayes": naive_bayes_model,
+    "stumps": stump_model,
+    "neighbors": neighbor_model,
+}
+
 # Candidate learners of the benchmark, in report order.
 CANDIDATES = {
     "logistic_regression": lambda tr: fit_logistic(tr),

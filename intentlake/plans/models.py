@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
-import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentlake.config import CRAWLER_VISITOR, FEATURES
 from intentlake.functions.columns import safe_div
+from intentlake.functions.ordered import running_totals
+from intentlake.functions.scalars import scalar_struct
+from intentlake.operators import balancing, bundles, exports
 from intentlake.operators import evaluation as evl
 from intentlake.operators import explain as xp
 from intentlake.operators import models as ml
-from intentlake.operators import quality as qa
-from intentlake.operators.neighbors import knn_rows
+from intentlake.operators import provenance as pv
+from intentlake.operators.features import ratio_features
+from intentlake.operators.scores import current_generation, intent_tier
+from intentlake.operators.uploads import conform_uploads
 from intentlake.plans.features import scoring_of, snapshots_of
-from intentlake.session import cut_lineage
+from intentlake.plans.provenance import provenance_of
+from intentlake.session import checkpoint_dir, cut_lineage
+from intentlake.sources.tables import load, table_exists
 
 LABEL = "converted"
 SPLITS = ("validation", "final_holdout")
-
-
-def snaps_of(spark, base_dir) -> DataFrame:
-    return cut_lineage(snapshots_of(spark, base_dir))
+TRAINING_COLUMNS = (*FEATURES, LABEL, "data_split")
 
 
 def train_of(snaps: DataFrame) -> DataFrame:
@@ -38,57 +40,61 @@ def _scored_splits(model, snaps: DataFrame) -> DataFrame:
 
 
 def _fit_query(spark, base_dir, factory) -> DataFrame:
-    snaps = snaps_of(spark, base_dir)
+    snaps = snapshots_of(spark, base_dir)
     return _scored_splits(factory(train_of(snaps)), snaps)
 
 
 # ---------------------------------------------------------------- sampling and balancing
 
 def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ml.class_weights(train_of(snaps_of(spark, base_dir)))
+    return ml.class_weights(train_of(snapshots_of(spark, base_dir)))
 
 
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ml.stratified_split(train_of(snaps_of(spark, base_dir)))
+    return ml.stratified_split(train_of(snapshots_of(spark, base_dir)))
 
 
 def sample_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return ml.sample_rows(scoring_of(spark, base_dir), "visitorid", 50_000, keep=(CRAWLER_VISITOR,))
 
 
-def smote_oversample(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+def smote_oversample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Original train rows plus synthetic positives on segments toward positive neighbours."""
-    train = train_of(snaps_of(spark, base_dir)).withColumn(
-        "_rid", F.xxhash64("visitorid", "snapshot_time"))
-    z = qa.standardize(train, FEATURES, key="_rid", prefix="z_").join(train.select("_rid", "visitorid", LABEL), "_rid")
-    zcols = [f"z_{c}" for c in FEATURES]
-    pos = cut_lineage(z.filter(F.col(LABEL) == 1))
-    counts = train.agg(F.count_if(F.col(LABEL) == 0).alias("n0"), F.count_if(F.col(LABEL) == 1).alias("n1")) \
-        .collect()[0]
-    need = max(int(counts["n0"]) - int(counts["n1"]), 0)
-    n1 = int(counts["n1"])
-    originals = train.select("visitorid", F.lit(False).alias("synthetic"), F.col(LABEL).cast("int").alias(LABEL))
-    if need == 0 or n1 < 2:
-        return originals
-    edges = knn_rows(pos, "_rid", zcols, k).select("src", "dst", "rank")
-    per, extra = divmod(need, n1)
-    order = F.xxhash64("_rid", F.lit(seed))
-    numbered = pos.withColumn("_o", order)
-    from intentlake.operators.campaigns import rank_rows
-    numbered = rank_rows(numbered.withColumn("_neg", -F.col("_o").cast("double")), "_neg", "_rid", out="_pos")
-    copies = numbered.withColumn("_n", F.lit(per) + F.when(F.col("_pos") <= extra, 1).otherwise(0)) \
-        .filter(F.col("_n") > 0).withColumn("_j", F.explode(F.sequence(F.lit(1), F.col("_n"))))
-    n_nb = edges.groupBy("src").agg(F.max("rank").alias("_k"))
-    pick = copies.join(n_nb, copies["_rid"] == n_nb["src"]).drop("src").withColumn(
-        "rank", (F.abs(F.xxhash64("_rid", "_j", F.lit(seed + 1))) % F.col("_k") + 1).cast("int"))
-    with_nb = pick.join(edges, (pick["_rid"] == edges["src"]) & (pick["rank"] == edges["rank"])) \
-        .drop("src", "rank")
-    nb = pos.select(F.col("_rid").alias("dst"), *[F.col(c).alias(f"n_{c}") for c in zcols])
-    step = (F.abs(F.xxhash64("_rid", "_j", F.lit(seed + 2))) % 1_000_000) / 1_000_000.0
-    synth = with_nb.join(nb, "dst").select(
-        "visitorid", F.lit(True).alias("synthetic"), F.lit(1).alias(LABEL), step.alias("_step"),
-        *[(F.col(c) + step * (F.col(f"n_{c}") - F.col(c))).alias(c) for c in zcols])
-    return originals.unionByName(synth.select("visitorid", "synthetic", LABEL))
+    return balancing.oversample(train_of(snapshots_of(spark, base_dir)), LABEL).select("visitorid", "synthetic", LABEL)
+
+
+def compare_balancing(snaps: DataFrame, oversampled: str) -> DataFrame:
+    """Logistic regression fitted plainly, with class weights and on oversampled rows, measured on validation rows.
+
+    The oversampled training table is written to the path ``oversampled``. A treatment that cannot be fitted has no
+    metrics and the row counts of the plain one.
+    """
+    train, valid = train_of(snaps), snaps.filter(F.col("data_split") == "validation")
+    balancing.oversample(train, LABEL).write.parquet(oversampled)
+    rows = {"plain": train, "weighted": train, "smote": snaps.sparkSession.read.parquet(oversampled)}
+    sizes, preds = None, valid.select(F.lit(None).cast("string").alias("treatment"), F.lit(0.0).alias("score"),
+                                      F.col(LABEL).alias("label")).limit(0)
+    for treatment, fitted_on in rows.items():
+        try:
+            model = ml.fit_logistic(fitted_on, weighted=treatment == "weighted")
+            preds = preds.unionByName(cut_lineage(model.transform(valid).select(
+                F.lit(treatment).alias("treatment"), "score", F.col(LABEL).alias("label"))))
+        except Exception:  # reported as a row without metrics
+            fitted_on = train
+        size = fitted_on.agg(F.lit(treatment).alias("treatment"), F.count(F.lit(1)).alias("train_rows"),
+                             F.count_if(F.col(LABEL) == 1).alias("train_positives"))
+        sizes = size if sizes is None else sizes.unionByName(size)
+    held_out = valid.agg(F.count(F.lit(1)).alias("validation_rows"),
+                         F.count_if(F.col(LABEL) == 1).alias("validation_positives"))
+    total = scalar_struct(held_out)
+    return sizes.join(_evaluate(preds, ["treatment"]), "treatment", "left").select(
+        "treatment", "train_rows", "train_positives", total["validation_rows"].alias("validation_rows"),
+        total["validation_positives"].alias("validation_positives"), "average_precision", "roc_auc", "threshold", "f1")
+
+
+def imbalance_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether class weights or synthetic buyers help the classifier, measured on untouched validation rows."""
+    return compare_balancing(snapshots_of(spark, base_dir), f"{model_store(spark)}/oversampled-{uuid.uuid4().hex}")
 
 
 # ---------------------------------------------------------------- learners
@@ -98,7 +104,7 @@ def fit_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_discriminant(spark: SparkSession, base_dir: str) -> DataFrame:
-    snaps = snaps_of(spark, base_dir)
+    snaps = snapshots_of(spark, base_dir)
     tr = train_of(snaps)
     return _scored_splits(ml.fit_discriminant(tr, kind="lda"), snaps).unionByName(
         _scored_splits(ml.fit_discriminant(tr, kind="qda"), snaps))
@@ -117,7 +123,7 @@ def fit_decision_tree(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
-    snaps = snaps_of(spark, base_dir)
+    snaps = snapshots_of(spark, base_dir)
     tr = train_of(snaps)
     return _scored_splits(ml.fit_random_forest(tr), snaps).unionByName(_scored_splits(
         ml.fit_random_forest(tr, trees=150, depth=14, leaf=25, bootstrap=False, name="random_forest_no_bootstrap"),
@@ -125,7 +131,7 @@ def fit_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
-    snaps = snaps_of(spark, base_dir)
+    snaps = snapshots_of(spark, base_dir)
     tr = train_of(snaps)
     out = None
     for preset in ml.BOOSTED_PRESETS:
@@ -174,53 +180,43 @@ def benchmark(train: DataFrame, valid: DataFrame, candidates=None) -> tuple[Data
 
 
 def benchmark_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    snaps = snaps_of(spark, base_dir)
+    snaps = snapshots_of(spark, base_dir)
     table, _ = benchmark(train_of(snaps), snaps.filter(F.col("data_split") == "validation"))
     return table.select("model_name", "status", "fit_seconds", "average_precision", "roc_auc", "threshold", "f1")
 
 
-_CHAMPIONS: dict[str, tuple] = {}
-
-
 def fingerprint(df: DataFrame, columns) -> str:
     """Order-independent content digest of a table (see the provenance query)."""
-    from intentlake.operators.provenance import fingerprint_table
-    r = fingerprint_table(df, columns).collect()[0]
+    r = pv.fingerprint_table(df, columns).collect()[0]
     return f"{r['rows']}:{r['row_digest']}"
 
 
-def champion_run(spark: SparkSession, base_dir: str):
-    """Benchmark on validation, choose, refit on train + validation, evaluate once on holdout.
+def model_store(spark: SparkSession) -> str:
+    """Where the queries keep their models: a folder beside the session's checkpoints, shared by all executors."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/intent-models"
 
-    The fitted champion is kept per training-data fingerprint, so queries
-    that only need the bundle reuse it instead of retraining.
-    """
-    snaps = snaps_of(spark, base_dir)
-    key = fingerprint(snaps, list(FEATURES) + [LABEL, "data_split"])
-    if key in _CHAMPIONS:
-        return _CHAMPIONS[key]
-    train, valid = train_of(snaps), snaps.filter(F.col("data_split") == "validation")
-    table, fitted = benchmark(train, valid)
-    table = cut_lineage(table)
-    ok = table.filter((F.col("status") == "ok") & F.col("deployable")).withColumn(
-        "business_score", evl.business_score())
-    best = ok.orderBy(F.col("business_score").desc(), F.col("average_precision").desc_nulls_last(),
-                      F.col("f1").desc_nulls_last(), F.col("roc_auc").desc_nulls_last(), "model_name").first()
-    name, threshold = best["model_name"], float(best["threshold"] or 0.5)
-    final = ml.CANDIDATES[name](snaps.filter(F.col("data_split").isin("train", "validation")))
-    valid_pred = fitted[name].transform(valid)
-    hold_pred = final.transform(snaps.filter(F.col("data_split") == "final_holdout"))
-    result = (name, threshold, final, table, valid_pred, hold_pred)
-    _CHAMPIONS[key] = result
-    return result
 
+def train_champion(snaps: DataFrame, store: str, candidates=None) -> DataFrame:
+    """Benchmark on validation, choose, refit on train and validation, save, and evaluate once on the holdout.
 
-def train_intent_champion(spark: SparkSession, base_dir: str) -> DataFrame:
-    name, threshold, _, _, valid_pred, hold_pred = champion_run(spark, base_dir)
-    pred = valid_pred.withColumn("data_split", F.lit("validation")).unionByName(
-        hold_pred.withColumn("data_split", F.lit("final_holdout"))).select(
-        "data_split", "score", F.col(LABEL).alias("label"),
-        (F.col("score") >= threshold).cast("int").alias("decision"))
+    The store receives the comparison of all candidates, the chosen model as fitted on the train rows (initial) and
+    its refit (final). Returns one row of metrics for each split.
+    """
+    spark, data = snaps.sparkSession, fingerprint(snaps, TRAINING_COLUMNS)
+    valid = snaps.filter(F.col("data_split") == "validation")
+    table, fitted = benchmark(train_of(snaps), valid, candidates)
+    comparisons = f"{store}/comparisons-{uuid.uuid4().hex}"
+    table.withColumns({"training_data": F.lit(data), "business_score": evl.business_score()}).write.parquet(comparisons)
+    best = _ranked_candidates(spark.read.parquet(comparisons)).first()
+    if best is None:
+        raise ValueError("none of the candidates could be fitted")
+    name, threshold = best["model_name"], 0.5 if best["threshold"] is None else float(best["threshold"])
+    bundles.save_bundle(spark, store, fitted[name], threshold, bundles.INITIAL, data)
+    final = (candidates or ml.CANDIDATES)[name](snaps.filter(F.col("data_split").isin("train", "validation")))
+    bundles.save_bundle(spark, store, final, threshold, bundles.FINAL, data)
+    holdout = final.transform(snaps.filter(F.col("data_split") == "final_holdout"))
+    pred = fitted[name].transform(valid).unionByName(holdout).select(
+        "data_split", "score", F.col(LABEL).alias("label"), (F.col("score") >= threshold).cast("int").alias("decision"))
     ranking = evl.ranking_metrics(pred, ["data_split"])
     conf = evl.confusion_report(pred, ["data_split"]).select("data_split", "precision", "recall", "f1")
     return ranking.join(conf, "data_split").select(
@@ -228,41 +224,124 @@ def train_intent_champion(spark: SparkSession, base_dir: str) -> DataFrame:
         "average_precision", "roc_auc", "precision", "recall", "f1")
 
 
-def run_champion_training(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    """Publish the comparison table and the bundle (threshold and feature order; MLlib pipeline if any)."""
-    name, threshold, final, table, _, _ = champion_run(spark, base_dir)
-    out = out_dir.rstrip("/")
-    table.write.mode("overwrite").parquet(f"{out}/candidate_comparison")
-    meta = {"model_name": name, "production_threshold": threshold, "features": list(FEATURES)}
-    spark.createDataFrame([(json.dumps(meta),)], "bundle STRING").write.mode("overwrite").json(f"{out}/bundle_meta")
-    if final.spark_model is not None:
-        final.spark_model.write().overwrite().save(f"{out}/bundle_model")
+def _ranked_candidates(comparison: DataFrame) -> DataFrame:
+    """Fitted, deployable candidates, the best first."""
+    return comparison.filter((F.col("status") == "ok") & F.col("deployable")).orderBy(
+        F.col("business_score").desc(), F.col("average_precision").desc_nulls_last(),
+        F.col("f1").desc_nulls_last(), F.col("roc_auc").desc_nulls_last(), "model_name")
+
+
+def champion_of(spark: SparkSession, base_dir: str) -> bundles.Bundle:
+    """The saved champion for the current training data; trained and saved first if there is none yet."""
+    snaps, store = snapshots_of(spark, base_dir), model_store(spark)
+    data = fingerprint(snaps, TRAINING_COLUMNS)
+    saved = bundles.load_bundle(spark, store, data)
+    if saved is None:
+        train_champion(snaps, store)
+        saved = bundles.load_bundle(spark, store, data)
+    return saved
+
+
+def train_intent_champion(spark: SparkSession, base_dir: str) -> DataFrame:
+    return train_champion(snapshots_of(spark, base_dir), model_store(spark))
+
+
+def run_champion_training(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
+    """Train on the snapshots of ``base_dir`` and save model and comparison in ``store``; returns the evaluation."""
+    return train_champion(snapshots_of(spark, base_dir), store)
+
+
+# ---------------------------------------------------------------- scoring with the saved model
+
+def saved_scores(feats: DataFrame, bundle: bundles.Bundle) -> DataFrame:
+    """Scores of all feature rows, from an earlier export if one still holds, else scored and exported now."""
+    data = fingerprint(feats, ("visitorid", "scoring_time", *FEATURES))
+    known = bundle.provenance(feats.sparkSession).withColumns(
+        {"threshold": F.lit(bundle.threshold), "is_current": F.lit(True)})
+    rows = exports.reusable_scores(feats.sparkSession, bundle.path, data, known)
+    if rows is None:
+        scored = bundle.score(feats).select("visitorid", "scoring_time", *exports.SCORE_COLUMNS)
+        rows = exports.save_scores(scored, bundle.path, data, known)
+    return rows.withColumn("visitorid", F.col("visitorid").cast("bigint"))
 
 
 def score_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply the champion bundle to scoring features; feature order is checked first."""
-    name, threshold, final, *_ = champion_run(spark, base_dir)
-    feats = scoring_of(spark, base_dir)
-    if tuple(final.features) != tuple(FEATURES):
-        raise ValueError("feature names or order differ from the bundle")
-    scored = final.transform(feats)
-    return scored.select("visitorid", F.col("score").alias("purchase_intent_score"),
-                         (F.col("score") >= threshold).cast("int").alias("predicted_conversion"),
-                         F.lit(threshold).alias("production_threshold"))
+    """Score every visitor with the saved champion; feature names and order are checked first."""
+    scores = saved_scores(scoring_of(spark, base_dir), champion_of(spark, base_dir))
+    return scores.select("visitorid", "purchase_intent_score", "predicted_conversion", "production_threshold")
+
+
+def record_scores(feats: DataFrame, bundle: bundles.Bundle, ledger: str) -> DataFrame:
+    """Score all feature rows and append the predictions that the ledger lacks; returns this run's ledger rows."""
+    spark = feats.sparkSession
+    scores = saved_scores(feats, bundle).withColumnRenamed("scoring_time", "scored_at").withColumn(
+        "model_generation", F.lit(bundle.generation))
+    rows = cut_lineage(pv.ledger_rows(scores, bundle.provenance(spark)))
+    if table_exists(spark, f"{ledger}/predictions"):
+        pv.append_once(spark, f"{ledger}/predictions", rows, f"{ledger}/conflicts")
+    else:
+        rows.write.parquet(f"{ledger}/predictions")
+    return spark.read.parquet(f"{ledger}/predictions").join(rows.select("prediction_id"), "prediction_id", "left_semi") \
+        .select(*pv.LEDGER_COLUMNS)
+
+
+def production_scoring_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From click log to ledger: features, scores of the saved champion, and one recorded prediction per visitor."""
+    return record_scores(scoring_of(spark, base_dir), champion_of(spark, base_dir), f"{model_store(spark)}/ledger")
+
+
+def score_upload_rows(uploads: DataFrame, bundle: bundles.Bundle) -> DataFrame:
+    """Check uploaded feature rows, score and rank the valid ones per file, and keep the others with their reasons."""
+    checked = conform_uploads(uploads)
+    scored = cut_lineage(bundle.score(ratio_features(checked.filter("valid"))).select(
+        "upload_row_id", "upload_name", "purchase_intent_score", F.lit(1).alias("campaign_rank")))
+    ranked = running_totals(scored, ["upload_name"], [("purchase_intent_score", True), ("upload_row_id", False)],
+                            ["campaign_rank"])
+    results = ranked.select(
+        "upload_row_id", "purchase_intent_score", intent_tier().alias("tier"),
+        (F.col("purchase_intent_score") >= bundle.threshold).alias("target_now"),
+        F.col("campaign_rank_cum").cast("bigint").alias("campaign_rank"))
+    return checked.join(results, "upload_row_id", "left").select(
+        "upload_row_id", "upload_name", "visitor_id", F.when(F.col("valid"), "scored").otherwise("rejected").alias("status"),
+        "reasons", "purchase_intent_score", "tier", "target_now", "campaign_rank")
+
+
+def publish_upload_scores(results: DataFrame, folder: str) -> DataFrame:
+    """Write scored rows, rejected rows and a summary of each file to tables in ``folder``; returns all rows."""
+    results.write.partitionBy("status").parquet(f"{folder}/rows")
+    saved = results.sparkSession.read.schema(results.schema).parquet(f"{folder}/rows").select(*results.columns)
+    scored = F.col("status") == "scored"
+    saved.groupBy("upload_name").agg(
+        F.count_if(scored).alias("visitors"), F.count_if(~scored).alias("rejected"),
+        F.count_if(F.col("target_now")).alias("targets"),
+        F.count_if(F.col("tier") == "High Intent").alias("high_intent"),
+        F.avg("purchase_intent_score").alias("mean_score")).write.parquet(f"{folder}/summary")
+    return saved
+
+
+def score_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score uploaded files with the saved champion and publish scores, rejections and file summaries."""
+    results = score_upload_rows(load(spark, base_dir, "upload_rows"), champion_of(spark, base_dir))
+    return publish_upload_scores(results, f"{model_store(spark)}/uploads-{uuid.uuid4().hex}")
 
 
 def score_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Manifest checks of a score export against a rescoring of the same features."""
-    from intentlake.operators.provenance import audit_scores
-    saved = score_visitors(spark, base_dir)
-    saved = cut_lineage(saved)
-    rescored = score_visitors(spark, base_dir)
-    return audit_scores(saved, rescored)
+    """Which saved score files may be reused, and what speaks against the others.
+
+    A file must come with its manifest, from the current model generation as recorded in the ledger, and hold the
+    rows, ids and scores that the manifest describes.
+    """
+    scores = load(spark, base_dir, "intent_scores")
+    generations = scores.groupBy("model_generation").agg(
+        F.max_by("production_threshold", "scored_at").alias("threshold"))
+    known = generations.join(provenance_of(spark, base_dir), "model_generation", "left").withColumn(
+        "is_current", F.col("model_generation") == current_generation(scores))
+    return exports.audit_exports(load(spark, base_dir, "score_exports"), load(spark, base_dir, "score_manifests"), known)
 
 
 def generalization_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holdout minus validation AP of every candidate fitted on train."""
-    snaps = snaps_of(spark, base_dir)
+    snaps = snapshots_of(spark, base_dir)
     train = train_of(snaps)
     preds = None
     for name, factory in ml.CANDIDATES.items():
@@ -286,10 +365,11 @@ def seed_stability(spark: SparkSession, base_dir: str, seeds=(11, 22, 33)) -> Da
     Each seed draws its own stratified 75/25 split of the training rows by
     visitor; models are refitted on the fit part and scored on the test part.
     """
-    _, _, _, table, _, _ = champion_run(spark, base_dir)
-    top = [r["model_name"] for r in table.filter((F.col("status") == "ok") & F.col("deployable"))
-           .withColumn("b", evl.business_score()).orderBy(F.col("b").desc(), "model_name").limit(3).collect()]
-    train = train_of(snaps_of(spark, base_dir))
+    snaps = snapshots_of(spark, base_dir)
+    train = train_of(snaps)
+    table, _ = benchmark(train, snaps.filter(F.col("data_split") == "validation"))
+    ranked = _ranked_candidates(table.withColumn("business_score", evl.business_score()))
+    top = [r["model_name"] for r in ranked.limit(3).collect()]
     preds = None
     for seed in seeds:
         parts = ml.stratified_split(train, seed=seed).select("visitorid", "snapshot_time", "part")
@@ -310,7 +390,7 @@ def seed_stability(spark: SparkSession, base_dir: str, seeds=(11, 22, 33)) -> Da
 
 def ensemble_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean member probability per validation row; margin-only members are min-max scaled first."""
-    snaps = snaps_of(spark, base_dir)
+    snaps = snapshots_of(spark, base_dir)
     train, rows = train_of(snaps), snaps.filter(F.col("data_split") == "validation")
     members = {"logistic_regression": ml.fit_logistic, "gaussian_nb": ml.fit_gaussian_nb,
                "adaboost": ml.fit_adaboost}
@@ -330,12 +410,15 @@ def ensemble_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tune_model(spark: SparkSession, base_dir: str, draws: int = 10, folds: int = 3, seed: int = 42) -> DataFrame:
-    """Random search of random-forest settings by cross-validated AP, folds assigned by visitor hash."""
+    """Random search of random-forest settings by cross-validated AP, folds assigned by visitor hash.
+
+    The best setting is fitted again on all training rows and saved.
+    """
     import random
     rnd = random.Random(seed)
     grid = [{"trees": rnd.choice([60, 120, 200]), "depth": rnd.choice([6, 8, 12, 16]),
              "leaf": rnd.choice([10, 20, 25, 40])} for _ in range(draws)]
-    train = cut_lineage(train_of(snaps_of(spark, base_dir)).withColumn(
+    train = cut_lineage(train_of(snapshots_of(spark, base_dir)).withColumn(
         "_fold", (F.abs(F.xxhash64("visitorid", F.lit(seed))) % folds).cast("int")))
     rows = []
     for i, params in enumerate(grid):
@@ -349,6 +432,9 @@ def tune_model(spark: SparkSession, base_dir: str, draws: int = 10, folds: int =
         ap = evl.ranking_metrics(preds, ["fold"]).agg(F.avg("average_precision")).collect()[0][0]
         rows.append((i + 1, params["trees"], params["depth"], params["leaf"], ap))
     best = max(rows, key=lambda r: (r[4] if r[4] is not None else -1.0, -r[0]))
+    tuned = ml.fit_random_forest(train, trees=best[1], depth=best[2], leaf=best[3], seed=seed)
+    bundles.save_bundle(spark, f"{model_store(spark)}/tuned", tuned, 0.5, bundles.INITIAL,
+                        fingerprint(train, TRAINING_COLUMNS))
     data = [r + (r[0] == best[0],) for r in rows]
     return spark.createDataFrame(data, "draw INT, trees INT, depth INT, leaf INT, cv_average_precision DOUBLE, "
                                        "chosen BOOLEAN")
@@ -357,7 +443,7 @@ def tune_model(spark: SparkSession, base_dir: str, draws: int = 10, folds: int =
 # ---------------------------------------------------------------- explanations
 
 def contributions_of(spark, base_dir) -> DataFrame:
-    _, _, final, *_ = champion_run(spark, base_dir)
+    final = champion_of(spark, base_dir).model
     feats = cut_lineage(scoring_of(spark, base_dir))
     r = feats.agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()[0]
     reference = {c: float(r[c] or 0.0) for c in FEATURES}
@@ -369,7 +455,7 @@ def feature_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, _, final, *_ = champion_run(spark, base_dir)
+    final = champion_of(spark, base_dir).model
     feats = cut_lineage(scoring_of(spark, base_dir))
     r = feats.agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()[0]
     return xp.interactions(feats, "visitorid", final, {c: float(r[c] or 0.0) for c in FEATURES})
@@ -391,3 +477,41 @@ def representative_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     scores = cut_lineage(score_visitors(spark, base_dir).select("visitorid",
                                                                 F.col("purchase_intent_score").alias("score")))
     return xp.representative_visitors(scores, contributions_of(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SCORE_AUDIT_SQL = f"""
+WITH generations AS (
+  SELECT model_generation, arg_max(production_threshold, scored_at) AS known_threshold, max(scored_at) AS last
+  FROM intent_scores GROUP BY ALL),
+hashes AS (SELECT model_generation, min(model_hash) AS h, min(metadata_hash) AS m FROM prediction_ledger GROUP BY ALL),
+files AS (
+  SELECT export_id, count(*) AS n, max(row_number) AS last_row,
+         min(purchase_intent_score) AS lo, max(purchase_intent_score) AS hi, avg(purchase_intent_score) AS mean,
+         bool_and(coalesce(purchase_intent_score BETWEEN 0 AND 1, false)) AS valid,
+         bool_and(coalesce(predicted_conversion = CAST(purchase_intent_score >= production_threshold AS INT),
+                           predicted_conversion IS NULL AND purchase_intent_score >= production_threshold IS NULL)) AS decided,
+         min(coalesce(production_threshold, '-inf')) AS t_lo, max(coalesce(production_threshold, 'inf')) AS t_hi,
+         sha256(string_agg(visitorid, chr(10) ORDER BY row_number)) AS ids
+  FROM score_exports GROUP BY ALL),
+checked AS (
+  SELECT coalesce(f.export_id, s.export_id) AS export_id, s.model_generation, coalesce(n, 0) AS rows,
+    CASE WHEN s.export_id IS NULL THEN ['no_manifest'] WHEN n IS NULL THEN ['no_rows'] ELSE list_filter([
+      CASE WHEN s.model_generation IS DISTINCT FROM (SELECT arg_max(model_generation, last) FROM generations)
+           THEN 'outdated_model' END,
+      CASE WHEN NOT coalesce(s.model_hash = h AND s.metadata_hash = m, false) THEN 'other_model' END,
+      CASE WHEN NOT coalesce(feature_columns = {list(FEATURES)}, false) THEN 'other_features' END,
+      CASE WHEN NOT coalesce(abs(threshold - known_threshold) <= 1e-9 AND abs(threshold - t_lo) <= 1e-9
+                             AND abs(threshold - t_hi) <= 1e-9, false) THEN 'other_threshold' END,
+      CASE WHEN NOT coalesce(row_count = n AND last_row = n, false) THEN 'rows_missing' END,
+      CASE WHEN NOT coalesce(visitor_id_sha256 = ids, false) THEN 'other_visitors' END,
+      CASE WHEN NOT valid THEN 'invalid_scores' END,
+      CASE WHEN NOT coalesce(abs(score_min - lo) <= 1e-9 AND abs(score_max - hi) <= 1e-9
+                             AND abs(score_mean - mean) <= 1e-9, false) THEN 'other_scores' END,
+      CASE WHEN NOT decided THEN 'wrong_decisions' END], lambda x: x IS NOT NULL) END AS reasons
+  FROM files f FULL JOIN score_manifests s ON f.export_id = s.export_id
+  LEFT JOIN generations g ON s.model_generation = g.model_generation
+  LEFT JOIN hashes l ON s.model_generation = l.model_generation)
+SELECT export_id, model_generation, rows, len(reasons) = 0 AS reusable, reasons FROM checked
+"""

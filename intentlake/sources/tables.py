@@ -26,6 +26,10 @@ TABLE_COLUMNS = {
                       "start_time", "end_time", "tag"),
     "run_metrics": ("run_id", "key", "value", "step", "logged_at"),
     "run_params": ("run_id", "key", "value"),
+    "score_exports": ("export_id", "row_number", "visitorid", "purchase_intent_score", "predicted_conversion",
+                      "production_threshold"),
+    "score_manifests": ("export_id", "model_generation", "model_hash", "metadata_hash", "feature_columns", "threshold",
+                        "row_count", "score_min", "score_max", "score_mean", "visitor_id_sha256", "created_at"),
 }
 
 
@@ -43,3 +47,11 @@ def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
             raise ValueError(f"table {name} lacks columns: {', '.join(missing)}")
         df = df.select(*columns)
     return df
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether something is stored at ``path``, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)

@@ -10,7 +10,8 @@ import numpy as np
 import pandas as pd
 
 RAW_TABLES = ("shop_events", "intent_scores", "upload_rows", "prediction_ledger", "delayed_labels",
-              "prediction_log", "metric_samples", "tracking_runs", "run_metrics", "run_params")
+              "prediction_log", "metric_samples", "tracking_runs", "run_metrics", "run_params", "score_exports",
+              "score_manifests")
 
 
 def data_dir(sf: str = "sf0.01") -> str:
