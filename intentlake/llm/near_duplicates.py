@@ -2,7 +2,8 @@
 
 1. Every text becomes a set of hashed n-grams. Equal sets form a class, and only classes go on.
 2. N-grams are dealt out by hash and counted. Those of a single class cannot match anything, and a class with too
-   few shared n-grams left cannot reach the similarity at all, so most documents end here.
+   few shared n-grams left cannot reach the similarity at all, so most documents end here. N-grams that would fill
+   a task on their own need no count: they are dealt out by set instead and stand last in the order of step 3.
 3. N-grams are put into one global order, rare ones first. Two similar sets share at least one n-gram within
    their first few, so sets meet by those. All sets that share such an n-gram go to the group of the smallest of
    them, which holds the whole neighbourhood a few times instead of once for every n-gram.
@@ -32,6 +33,8 @@ SIMILAR_PERCENT = 75
 #: N-grams that one task counts at a time, and n-grams in a block of a join.
 BUCKET_GRAMS = 2_000_000
 BLOCK_GRAMS = 100_000
+#: One of so many sets shows which n-grams are too frequent for one task. All results are the same without it.
+SETS_PER_SAMPLE = 1000
 #: N-grams travel as 48-bit hashes.
 _GRAM_BYTES = 6
 
@@ -66,15 +69,20 @@ def gram_sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarr
         yield grams, row, ids.view(np.int64)
 
 
-def _measure(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _measure(size: int, rate: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Size and id of each row's set, and the n-grams themselves of one set in ``rate``."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for _, row, own in gram_sets(batch["text"], size):
+            ids, counts, samples = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+            for grams, row, own in gram_sets(batch["text"], size):
                 ids.append(own)
                 counts.append(np.bincount(row, minlength=len(own)))
-            yield pa.RecordBatch.from_pydict({"id": batch["id"], "n_shingles": pa.array(np.concatenate(counts)),
-                                              "set_id": pa.array(np.concatenate(ids))})
+                ends = np.cumsum(counts[-1])
+                samples += [_pack(grams[end - count:end]) if count and set_id % rate == 0 else None
+                            for set_id, count, end in zip(own, counts[-1], ends)]
+            yield pa.RecordBatch.from_pydict({
+                "id": batch["id"], "n_shingles": pa.array(np.concatenate(counts)),
+                "set_id": pa.array(np.concatenate(ids)), "sample": pa.array(samples, pa.binary())})
     return measure
 
 
@@ -88,8 +96,28 @@ def _unpack(packed: bytes) -> np.ndarray:
     return wide.view("<u8").reshape(-1)
 
 
-def _deal(size: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Send the n-grams of each run of texts to buckets by hash, each with the place of its set in ``sets``."""
+def _sampled_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for packed in batch["sample"].to_pylist():
+            yield pa.RecordBatch.from_pydict({"gram": pa.array(_unpack(packed).view(np.int64))})
+
+
+def frequent_grams(measured: DataFrame, rate: int, least: int) -> np.ndarray:
+    """N-grams that ``least`` different sets or more hold, by the sample: no more than there are buckets of that size."""
+    sets = measured.filter("sample is not null").dropDuplicates(["set_id"])
+    held = sets.select("sample").mapInArrow(_sampled_grams, "gram long").groupBy("gram").count()
+    rows = held.filter(F.col("count") * rate >= least).select("gram").collect()
+    return np.array(sorted(r["gram"] for r in rows), dtype=np.uint64)
+
+
+def _deal(size: int, buckets: int, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]],
+                                                                     Iterator[pa.RecordBatch]]:
+    """Send the n-grams of each run of texts to buckets by hash, each with the place of its set in ``sets``.
+
+    Frequent ones go to as many further buckets by set.
+    """
+    targets = buckets * 2 if len(frequent) else buckets
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for grams, row, ids in gram_sets(batch["text"], size):
@@ -98,9 +126,12 @@ def _deal(size: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
                 place = np.searchsorted(sets, ids)[row[once]].astype(np.uint32 if len(sets) > 65535 else np.uint16)
                 grams = grams[once]
                 bucket = (grams % np.uint64(buckets)).astype(np.int32)
+                if len(frequent):
+                    often = np.isin(grams, frequent)
+                    bucket[often] = buckets + sets[place[often]] % buckets
                 order = np.argsort(bucket, kind="stable")
-                bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                filled = [b for b in range(buckets) if bounds[b] < bounds[b + 1]]
+                bounds = np.searchsorted(bucket[order], np.arange(targets + 1))
+                filled = [b for b in range(targets) if bounds[b] < bounds[b + 1]]
                 own = [order[bounds[b]:bounds[b + 1]] for b in filled]
                 used = [np.unique(place[o]) for o in own]
                 yield pa.RecordBatch.from_pydict({
@@ -112,7 +143,10 @@ def _deal(size: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
 
 
 def _shared(parts: int) -> Callable[[pa.Table], pa.Table]:
-    """Within a bucket, the n-grams that several sets hold, dealt out by set and with their number of sets."""
+    """Within a bucket, the n-grams that several sets hold, dealt out by set and with their number of sets.
+
+    Buckets from ``parts`` on hold frequent n-grams, which count as held by the largest number.
+    """
     def shared(table: pa.Table) -> pa.Table:
         grams, sets = [], []
         for packed, place, ids in zip(*[table[c].to_pylist() for c in ("grams", "place", "sets")]):
@@ -126,7 +160,7 @@ def _shared(parts: int) -> Callable[[pa.Table], pa.Table]:
         grams, sets = grams[fresh], sets[fresh]
         starts = np.flatnonzero(np.concatenate(([True], np.diff(grams) > 0)))
         counts = np.diff(np.concatenate((starts, [len(grams)])))
-        held = np.repeat(counts, counts)
+        held = np.repeat(counts, counts) if table["bucket"][0].as_py() < parts else np.full(len(grams), 65535)
         many = held > 1
         grams, sets, held = grams[many], sets[many], np.minimum(held[many], 65535).astype(np.uint16)
         part = sets % parts
@@ -179,11 +213,11 @@ def _join_blocks(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return join
 
 
-def link_sets(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+def link_sets(texts: DataFrame, classes: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
     """Links between different sets that connect all sets with the asked similarity."""
     total = classes.agg(F.sum(F.col("n_shingles") * F.col("copies"))).first()[0] or 0
     buckets = -(-total // BUCKET_GRAMS) or 1
-    dealt = texts.select("text").mapInArrow(_deal(size, buckets), "bucket int, grams binary, place binary, sets binary")
+    dealt = texts.select("text").mapInArrow(_deal(size, buckets, frequent), "bucket int, grams binary, place binary, sets binary")
     shared = dealt.groupBy("bucket").applyInArrow(_shared(buckets), "part int, grams binary, sets binary, held binary")
     known = classes.select(F.pmod("set_id", F.lit(buckets)).cast("int").alias("part"), "set_id", "n_shingles")
     sets = written(shared.groupBy("part").cogroup(known.groupBy("part")).applyInPandas(
@@ -215,11 +249,13 @@ def find_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str
     """
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    measured = written(texts.mapInArrow(_measure(size), f"id {kind}, n_shingles long, set_id long"), "document-sets")
+    measured = written(texts.mapInArrow(_measure(size, SETS_PER_SAMPLE),
+                                        f"id {kind}, n_shingles long, set_id long, sample binary"), "document-sets")
+    frequent = frequent_grams(measured, SETS_PER_SAMPLE, BUCKET_GRAMS)
     classes = written(measured.filter("n_shingles > 0").groupBy("set_id").agg(
         F.min("id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("copies")),
         "set-classes")
-    reached = connected(link_sets(texts, classes, size, percent))
+    reached = connected(link_sets(texts, classes, frequent, size, percent))
     grouped = classes.join(reached.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("component", F.coalesce("component", "set_id"))
     names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))

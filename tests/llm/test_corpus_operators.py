@@ -75,6 +75,27 @@ def test_near_duplicates_are_grouped(spark):
     assert near_duplicates.find_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_passages_in_most_documents_are_dealt_out_without_losing_links(spark, monkeypatch):
+    """A passage in 60 of 90 texts; some texts are little more than it, some are edited copies of others."""
+    passage = sentence(41, 25)
+    texts = [f"{passage} {sentence(100 + i, i % 12)}" for i in range(60)] + [sentence(200 + i // 2, 40) for i in range(30)]
+    texts = [t + " end" if i % 2 else t for i, t in enumerate(texts)]
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    monkeypatch.setattr(near_duplicates, "BUCKET_GRAMS", 50)
+    monkeypatch.setattr(near_duplicates, "SETS_PER_SAMPLE", 1)
+    seen = []
+    find = near_duplicates.frequent_grams
+    monkeypatch.setattr(near_duplicates, "frequent_grams", lambda *given: seen.append(find(*given)) or seen[-1])
+    got = near_duplicates.find_near_duplicates(documents(spark, texts)).toPandas().set_index("doc_id").sort_index()
+    assert got["component_id"].tolist() == group and got["n_shingles"].tolist() == [len(s) for s in sets]
+    assert len(seen[0]) == 21
+
+
 def test_later_copies_of_long_runs_go(spark):
     long, short = [sentence(i, 20) for i in (21, 22, 23)], sentence(24, 10)
     docs = documents(spark, ["\n".join([short, *long]), "\n".join(["own line", *long, short]), "\n".join(long), None, "", short])
