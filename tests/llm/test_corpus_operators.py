@@ -115,6 +115,14 @@ def test_personal_data_of_made_up_people(spark):
     assert got[3].spans == got[4].spans == "" and got[5].spans == "email:0:22" and got[5].checked == ""
 
 
+def test_numbers_in_running_text_are_proposed(spark):
+    """Made-up numbers before a space, a full stop, a bracket and the end of the text."""
+    texts = ["call 555-123-4567 now", "It is 555-123-4567. Call", "(tel. (555) 123 4567) or", "555.123.4567", "in 2019 we", "7" * 5000]
+    found = personal_data.find_personal_data(documents(spark, texts), lambda span: F.lit(True))
+    got = [r.spans for r in found.orderBy("doc_id").select(personal_data.spans_text(F.col("spans")).alias("spans")).collect()]
+    assert got == ["phone:5:17", "phone:6:18", "phone:6:20", "phone:0:12", "", "card:0:5000"]
+
+
 def test_fingerprints_follow_edits(spark):
     text = sentence(31, 300)
     rows = documents(spark, [text, text, text.replace(" w1", " other", 1), sentence(32, 300), "", None, "one"])
