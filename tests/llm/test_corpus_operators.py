@@ -123,6 +123,21 @@ def test_numbers_in_running_text_are_proposed(spark):
     assert got == ["phone:5:17", "phone:6:18", "phone:6:20", "phone:0:12", "", "card:0:5000"]
 
 
+def test_trained_judge_adds_local_numbers_and_spelled_addresses(spark):
+    """Made-up people: most numbers and addresses carry their marks, some do not, among dates and order numbers."""
+    texts = []
+    for i in range(240):
+        number = f"{200 + i}-555-{1000 + 7 * i}"
+        texts.append(f"{sentence(i, 5)} is +1 {number} or p{i}@mail.example.org on 2024-05-{10 + i % 20} item {10 ** 8 + i}")
+    texts += [f"{sentence(i, 5)} is {300 + i}-555-{2000 + i} now" for i in range(80)]
+    texts += ["reach me at 415-555-0134.", "jo (at) mail (dot) example (dot) org", "on 2024-05-17 item 100000999"]
+    docs = documents(spark, texts)
+    found = personal_data.find_personal_data(docs, personal_data.train_span_judge(docs))
+    got = {r.doc_id: r.spans for r in found.select("doc_id", personal_data.spans_text(F.col("spans")).alias("spans")).collect()}
+    assert [got[i] for i in (320, 321, 322)] == ["phone:12:24", "email:0:36", ""]
+    assert all(got[i].count("phone") == 1 for i in range(320)) and all(got[i].count(":") == 4 for i in range(240))
+
+
 def test_fingerprints_follow_edits(spark):
     text = sentence(31, 300)
     rows = documents(spark, [text, text, text.replace(" w1", " other", 1), sentence(32, 300), "", None, "one"])
