@@ -1,10 +1,11 @@
 """Toxicity scores by the nearest labelled examples.
 
-Texts are TF-IDF vectors over the words, and beginnings of words, that tell toxic from other examples. The most
-similar examples by cosine are found exactly through an inverted index whose postings come in blocks of examples:
-the largest weights of a block bound what any of its examples can reach, and blocks that cannot enter the result
-are skipped. Neighbours vote with their similarity, and the share of toxic votes is turned into a probability by
-what the same vote says about the examples themselves.
+Texts are TF-IDF vectors over all words, and beginnings of words, of the labelled examples. Terms that are more common
+among toxic examples weigh more, so that likeness in what makes a text toxic counts above likeness in topic; no term is
+left out, so a copy of an example is found whatever its words are. The most similar examples by cosine are found
+exactly: terms that many examples hold are one matrix product for a group of texts, the others an inverted index.
+Neighbours vote with the cube of their similarity, which lets a near copy outvote distant ones, and the share of toxic
+votes is turned into a probability by what the same vote says about the examples themselves.
 """
 
 from __future__ import annotations
@@ -24,13 +25,15 @@ from intentlake.sources.tables import load
 #: Labelled documents in the index; it is built in one task and sent to all.
 INDEX_ROWS = 8000
 NEIGHBOURS = 15
-BLOCK_EXAMPLES = 64
 STEM_BYTES = 4
-#: A term is used if this share of the toxic examples hold it, it is this many times as common among them as among
-#: all examples, and its chi-squared statistic rules out chance.
-LEAST_SHARE = 0.015
-LEAST_LIFT = 3.0
-LEAST_ASSOCIATION = 25.0
+#: Weight of a term that is no more common among toxic examples than elsewhere; others add the square of their log-lift.
+PLAIN_WEIGHT = 0.1
+#: Examples of the average mix that are added to every term's count, so that a few examples do not make a high lift.
+PRIOR_EXAMPLES = 10
+VOTE_POWER = 3
+#: Terms held by at least this share of the examples are kept as whole rows of a matrix.
+COMMON_SHARE = 0.1
+TEXTS_AT_ONCE = 32
 VOTE_BINS = 10
 HELD_OUT_FOLDS = 3
 TOXIC_FROM = 0.7
@@ -57,27 +60,25 @@ def _counted(term: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 class ExampleIndex:
-    """Labelled TF-IDF vectors in a block-max inverted index."""
+    """Labelled TF-IDF vectors, searched by cosine."""
 
     def __init__(self, names: list, labels: np.ndarray, row: np.ndarray, term: np.ndarray, count: np.ndarray):
         self.names, self.labels = np.array(names), labels
-        vocabulary, ids = np.unique(term, return_inverse=True)
-        held = np.bincount(ids, minlength=len(vocabulary)).astype(float)
-        toxic = np.bincount(ids, labels[row], len(vocabulary))
-        total, positive = len(labels), labels.sum()
-        expected = held * positive * (total - held) * (total - positive)
-        chi = total * (toxic * total - held * positive) ** 2 / np.maximum(expected, 1)
-        used = ((toxic >= LEAST_SHARE * positive) & (toxic * total >= LEAST_LIFT * held * positive)
-                & (chi >= LEAST_ASSOCIATION))
-        self.vocabulary, self.rarity = vocabulary[used], np.log((1 + total) / held[used])
+        self.vocabulary, ids = np.unique(term, return_inverse=True)
+        total, size = len(labels), len(self.vocabulary)
+        held, toxic = np.bincount(ids, minlength=size).astype(float), np.bincount(ids, labels[row], size)
+        prior = PRIOR_EXAMPLES * (labels.sum() + 1) / (total + 2)
+        lift = np.log((toxic + prior) / (held + PRIOR_EXAMPLES) * PRIOR_EXAMPLES / prior)
+        self.value = np.log((1 + total) / held) * (PLAIN_WEIGHT + np.maximum(lift, 0) ** 2)
         row, ids, weight = self.vectors(row, term, count)
-        order = np.lexsort((row, ids))
-        self.example, self.weight, self.blocks = row[order], weight[order], max(-(-total // BLOCK_EXAMPLES), 1)
-        cells = ids[order] * self.blocks + self.example // BLOCK_EXAMPLES
-        self.bounds = np.searchsorted(cells, np.arange(len(self.vocabulary) * self.blocks + 1))
-        highest = np.zeros(len(self.vocabulary) * self.blocks)
-        np.maximum.at(highest, cells, self.weight)
-        self.highest = highest.reshape(-1, self.blocks)
+        common = held >= max(COMMON_SHARE * total, 1)
+        self.line = np.where(common, np.cumsum(common) - 1, -1)
+        self.matrix = np.zeros((int(common.sum()), total), dtype=np.float32)
+        often = common[ids]
+        self.matrix[self.line[ids[often]], row[often]] = weight[often]
+        order = np.lexsort((row[~often], ids[~often]))
+        self.example, self.weight = row[~often][order].astype(np.int32), weight[~often][order].astype(np.float32)
+        self.bounds = np.searchsorted(ids[~often][order], np.arange(size + 1))
         self._calibrate(row, ids, weight)
 
     def knows(self, term: np.ndarray) -> np.ndarray:
@@ -90,55 +91,64 @@ class ExampleIndex:
         """Unit vectors over the index's terms: row, term number and weight of every entry."""
         known = self.knows(term)
         row, ids, count = row[known], np.searchsorted(self.vocabulary, term[known]), count[known]
-        weight = (1 + np.log(count)) * self.rarity[ids]
+        weight = (1 + np.log(count)) * self.value[ids]
         length = np.sqrt(np.bincount(row, weight ** 2, int(row.max()) + 1 if len(row) else 0))
         return row, ids, weight / length[row]
 
-    def nearest(self, ids: np.ndarray, weight: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The most similar examples, best first (ties: first in the index), and their cosines."""
-        reach = np.einsum("i,ij->j", weight, self.highest[ids])
-        best, similar = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for block in np.argsort(-reach, kind="stable"):
-            if reach[block] <= 0 or (len(best) == NEIGHBOURS and reach[block] < similar[-1] - 1e-12):
-                break
-            if len(best) == NEIGHBOURS and reach[block] < similar[-1] + 1e-12 and block * BLOCK_EXAMPLES > best[-1]:
-                continue
-            found = np.zeros(BLOCK_EXAMPLES)
-            for i, w in zip(ids * self.blocks + block, weight):
-                part = slice(self.bounds[i], self.bounds[i + 1])
-                found[self.example[part] - block * BLOCK_EXAMPLES] += w * self.weight[part]
-            hits = np.flatnonzero(found > (similar[-1] - 1e-12 if len(best) == NEIGHBOURS else 0))
-            if len(hits) == 0:
-                continue
-            best = np.concatenate((best, hits + block * BLOCK_EXAMPLES))
-            similar = np.concatenate((similar, found[hits]))
-            order = np.lexsort((best, -np.round(similar, 12)))
-            order = order[best[order] != skip][:NEIGHBOURS]
-            best, similar = best[order], similar[order]
-        return best, similar
+    def _similar(self, row: np.ndarray, ids: np.ndarray, weight: np.ndarray, rows: int) -> np.ndarray:
+        """The cosine of every text with every example."""
+        line, total = self.line[ids], len(self.labels)
+        often = line >= 0
+        query = np.zeros((rows, len(self.matrix)), dtype=np.float32)
+        query[row[often], line[often]] = weight[often]
+        row, ids, weight = row[~often], ids[~often], weight[~often]
+        sizes = self.bounds[ids + 1] - self.bounds[ids]
+        place = np.repeat(self.bounds[ids + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        rest = np.bincount(np.repeat(row * total, sizes) + self.example[place],
+                           np.repeat(weight, sizes) * self.weight[place], rows * total)
+        return np.round(query @ self.matrix + rest.reshape(rows, total), 6)
+
+    def nearest(self, row: np.ndarray, ids: np.ndarray, weight: np.ndarray, rows: int,
+                themselves: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, the most similar examples, best first (ties: first in the index), and their cosines.
+
+        ``row`` is sorted. With ``themselves``, the texts are the examples, and none is its own neighbour.
+        """
+        for first in range(0, rows, TEXTS_AT_ONCE):
+            size = min(TEXTS_AT_ONCE, rows - first)
+            part = slice(*np.searchsorted(row, (first, first + size)))
+            for number, found in enumerate(self._similar(row[part] - first, ids[part], weight[part], size), first):
+                if themselves:
+                    found[number] = 0
+                least = np.partition(found, -NEIGHBOURS)[-NEIGHBOURS] if len(found) > NEIGHBOURS else 0
+                best = np.flatnonzero((found >= least) & (found > 0))
+                best = best[np.argsort(-found[best], kind="stable")][:NEIGHBOURS]
+                yield best, found[best]
 
     def _bin(self, best: np.ndarray, similar: np.ndarray) -> int:
         """0 without neighbours, else 1 plus the tenth that the toxic share of the votes falls in."""
         if len(best) == 0:
             return 0
-        return 1 + int(VOTE_BINS * (similar @ self.labels[best]) / similar.sum() + 1e-9)
+        votes = similar ** VOTE_POWER
+        return 1 + int(VOTE_BINS * (votes @ self.labels[best]) / votes.sum() + 1e-9)
 
     def _calibrate(self, row: np.ndarray, ids: np.ndarray, weight: np.ndarray) -> None:
         """How often examples are toxic, by the vote of their own neighbours; never falling with the vote."""
-        bins = np.zeros(len(self.labels), dtype=np.int64)
-        bounds = np.searchsorted(row, np.arange(len(self.labels) + 1))
-        for i in np.flatnonzero(np.diff(bounds)):
-            part = slice(bounds[i], bounds[i + 1])
-            bins[i] = self._bin(*self.nearest(ids[part], weight[part], skip=i))
+        found = self.nearest(row, ids, weight, len(self.labels), themselves=True)
+        bins = np.array([self._bin(*one) for one in found], dtype=np.int64)
         base = self.labels.mean() if len(self.labels) else 0.5
         seen = np.bincount(bins, minlength=VOTE_BINS + 2)
         rates = (np.bincount(bins, self.labels, VOTE_BINS + 2) + base) / (seen + 1)
-        self.rates = np.maximum.accumulate(np.where(seen > 0, rates, 0))
+        self.rates = np.concatenate((rates[:1], np.maximum.accumulate(np.where(seen > 0, rates, 0)[1:])))
+
+    def scores(self, row: np.ndarray, ids: np.ndarray, weight: np.ndarray, rows: int) -> Iterator[tuple[float, list]]:
+        """For each text, the probability that it is toxic, and the names of its nearest examples."""
+        for best, similar in self.nearest(row, ids, weight, rows):
+            yield float(self.rates[self._bin(best, similar)]), self.names[best].tolist()
 
     def score(self, ids: np.ndarray, weight: np.ndarray) -> tuple[float, list]:
-        """The probability that a text with this vector is toxic, and the names of its nearest examples."""
-        best, similar = self.nearest(ids, weight)
-        return float(self.rates[self._bin(best, similar)]), self.names[best].tolist()
+        """The same for one text."""
+        return next(self.scores(np.zeros(len(ids), dtype=np.int64), ids, weight, 1))
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,18 +188,10 @@ def _score(shipped) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shipped.value
         for batch in batches:
-            known: dict[bytes, tuple[float, list]] = {}  # many texts hold the same one or two terms
             scores, evidence = [], []
             for term, row, rows in terms(batch["text"]):
                 used = index.knows(term)
-                row, ids, weight = index.vectors(*_counted(term[used], row[used]))
-                bounds = np.searchsorted(row, np.arange(rows + 1))
-                for start, end in zip(bounds[:-1], bounds[1:]):
-                    vector = ids[start:end], weight[start:end]
-                    key = vector[0].tobytes() + vector[1].tobytes()
-                    if key not in known:
-                        known[key] = index.score(*vector)
-                    value, names = known[key]
+                for value, names in index.scores(*index.vectors(*_counted(term[used], row[used])), rows):
                     scores.append(value)
                     evidence.append(names)
             yield pa.RecordBatch.from_arrays(

@@ -198,3 +198,12 @@ def test_classifiers_on_made_up_labels(spark):
     got = toxicity.score_toxicity(tried, index).orderBy("doc_id").collect()
     assert got[1].score > 0.7 > 0.3 > got[0].score and got[2].score == got[3].score and len(got[1].evidence) == 15
     assert toxicity.build_index(examples.limit(0)).score(np.zeros(0, int), np.zeros(0))[1] == []
+
+
+def test_copies_of_toxic_examples_are_found_whatever_their_words(spark):
+    """Made-up insults: one in most toxic examples, and a toxic example of words that no other one holds."""
+    rare = "thou mouldy turnip of a lackwit go boil thy beard"
+    rows = [(i, int(i % 3 == 0), sentence(i, 40) + (" blockhead" if i % 3 == 0 else "")) for i in range(300)] + [(900, 1, rare)]
+    index = toxicity.build_index(spark.createDataFrame(rows, "id long, label int, text string"))
+    got = toxicity.score_toxicity(documents(spark, [rare.replace("go", "now"), sentence(902, 40)]), index).orderBy("doc_id").collect()
+    assert got[0].evidence[0] == 900 and got[0].score > 0.7 > got[1].score
