@@ -17,6 +17,9 @@ from intentlake.sources.tables import load
 
 #: A repeated run is deleted if it has at least this many words.
 LEAST_WORDS = 50
+#: Words are runs of characters other than white space; in scripts written without spaces, two characters count as one.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = rf"[{_UNSPACED}]{{1,2}}+|[^\p{{IsWhite_Space}}{_UNSPACED}]++"
 
 
 def _key(doc_id: str, text: str) -> Column:
@@ -29,7 +32,7 @@ def _repeated_lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
         _key(doc_id, text).alias("doc"), F.col(doc_id).alias("id"),
         F.posexplode(F.split(F.col(text), "\n")).alias("at", "line")).select(
         "doc", "id", "at", F.xxhash64("line").alias("name"),
-        F.when(F.trim("line") == "", 0).otherwise(F.size(F.split(F.trim("line"), " "))).cast("long").alias("words"))
+        F.regexp_count("line", F.lit(_WORD)).cast("long").alias("words"))
     often = lines.groupBy("name").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("name")
     kept = lines.join(often, "name").dropDuplicates(["doc", "at"])
     inside = Window.partitionBy("doc").orderBy("at")

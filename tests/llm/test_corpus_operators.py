@@ -105,6 +105,14 @@ def test_later_copies_of_long_runs_go(spark):
     assert line_dedup.remove_repeated_runs(docs.limit(0)).count() == 0
 
 
+def test_words_of_repeated_lines_are_counted_in_any_spacing(spark):
+    tabs, unspaced = sentence(25, 60).replace(" ", "\t"), "".join(chr(0x4E00 + i) for i in range(120))
+    wide, few = sentence(26, 30).replace(" ", "  "), unspaced[:60]
+    docs = documents(spark, [text + end for text in (tabs, unspaced, wide, few) for end in ("\nfirst", "\nsecond")])
+    got = [r.deleted_lines for r in line_dedup.remove_repeated_runs(docs).orderBy("doc_id").collect()]
+    assert got == [0, 1, 0, 1, 0, 0, 0, 0]
+
+
 def test_personal_data_of_made_up_people(spark):
     texts = ["write to ann@mail.example.org or +1 (555) 010-9999", "card 4111 1111-1111 1111, not 4111 1111 1111 1112",
              "host 10.0.0.7 and 999.1.1.1", None, "", "jo (at) mail (dot) org", "1 " * 3000]
