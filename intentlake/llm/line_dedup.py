@@ -98,11 +98,11 @@ def remove_repeated_runs(documents: DataFrame, doc_id: str = "doc_id", text: str
     are.
     """
     lost = repeated_runs(documents, doc_id, text).groupBy("doc").agg(F.array_distinct(F.flatten(
-        F.collect_set(F.sequence("start", "end")))).alias("lost")).withColumnRenamed("doc", "_doc")
+        F.collect_set(F.sequence("start", "end")))).alias("_lost")).withColumnRenamed("doc", "_doc")
     joined = documents.drop("deleted_lines").withColumn("_doc", _key(doc_id, text)).join(lost, "_doc", "left")
-    kept = F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.array_contains("lost", i))
-    return joined.withColumn(text, F.when(F.col("lost").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))) \
-        .withColumn("deleted_lines", F.coalesce(F.size("lost"), F.lit(0))).drop("_doc", "lost")
+    kept = F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.array_contains("_lost", i))
+    return joined.withColumn(text, F.when(F.col("_lost").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))) \
+        .withColumn("deleted_lines", F.coalesce(F.size("_lost"), F.lit(0))).drop("_doc", "_lost")
 
 
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

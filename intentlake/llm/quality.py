@@ -28,6 +28,9 @@ LEARNING_RATE = 0.5
 TRAINING_ROWS = 4000
 HELD_OUT_FOLDS = 5
 GOOD_FROM = 0.3
+#: Texts scanned at a time, and rows handed back at a time, when documents are scored.
+SCANNED_BYTES = 1 << 19
+RESULT_ROWS = 500
 
 
 @dataclass
@@ -38,9 +41,9 @@ class QualityModel:
     bias: float
 
 
-def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+def features(texts: pa.Array, chunk_bytes: int = wordscan.CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """Hash slots of all words and character n-grams of runs of rows, in row order, with the row of each."""
-    for _, _, data, bounds in wordscan.text_chunks(texts):
+    for _, _, data, bounds in wordscan.text_chunks(texts, chunk_bytes):
         words = wordscan.find_words(data, bounds, lower=False)
         total = wordscan.prefix_hash(data)
         hashes = wordscan.slice_hash(total, words.start, words.end)
@@ -115,12 +118,12 @@ def train_quality_model(examples: DataFrame) -> QualityModel:
     return QualityModel(np.frombuffer(fitted.weights, np.float32), fitted.bias)
 
 
-def _score(shipped, kept: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _score(shipped, kept: list[str], text: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias = shipped.value.weights.astype(np.float64), shipped.value.bias
-        for batch in batches:
+        for batch in (b.slice(i, RESULT_ROWS) for b in batches for i in range(0, max(b.num_rows, 1), RESULT_ROWS)):
             scores = [np.zeros(0)]
-            for slot, row, rows in features(batch["_scored"]):
+            for slot, row, rows in features(batch[text], SCANNED_BYTES):
                 mean = np.bincount(row, weights[slot], rows) / np.maximum(np.bincount(row, minlength=rows), 1)
                 scores.append(1 / (1 + np.exp(-np.clip(mean + bias, -30, 30))))
             yield pa.RecordBatch.from_arrays([*(batch[n] for n in kept), pa.array(np.concatenate(scores))], [*kept, "score"])
@@ -135,8 +138,9 @@ def score_quality(documents: DataFrame, model: QualityModel, text: str = "text",
     """
     kept = [c for c in (documents.columns if keep is None else keep) if c != "score"]
     schema = documents.select(*kept).schema.add("score", "double")
-    rows = documents.select(*kept, F.col(text).cast("string").alias("_scored"))
-    return rows.mapInArrow(_score(documents.sparkSession.sparkContext.broadcast(model), kept), schema)
+    # A text that is kept anyway goes to Python once.
+    rows = documents.select(*kept, *([] if text in kept else [text]))
+    return rows.mapInArrow(_score(documents.sparkSession.sparkContext.broadcast(model), kept, text), schema)
 
 
 def corpus_model(documents: DataFrame, base_dir: str) -> QualityModel:
