@@ -1,7 +1,9 @@
 """From raw documents to training tokens.
 
 Each stage reads the documents that the one before it kept, and its result is written as Parquet before the next one
-starts, so a failed run loses one stage at most.
+starts, so a failed run loses one stage at most. Stages need the columns doc_id, text and n_chars and documents that are
+read straight from files. Null and empty texts are scored and kept like others; rows without an id, and rows that share
+one, are judged one by one. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -14,9 +16,21 @@ from intentlake.llm.store import written
 from intentlake.sources.tables import load
 
 
+def _with_key(documents: DataFrame) -> DataFrame:
+    """Add ``row_key``, which names every row by its place in the files that ``documents`` are read from.
+
+    Documents can share an id or have none, so decisions are taken by this key. Keys are in the order of the ids, and
+    rows without an id come last.
+    """
+    return documents.withColumn("row_key", F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", "_metadata.file_path", "_metadata.row_index"))
+
+
 def _without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``unwanted``; those without an id stay."""
-    return documents.join(unwanted.select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+    """The rows whose key is not in ``unwanted``."""
+    place = [F.col(f"row_key.{c}").alias(c) for c in ("file_path", "row_index")]
+    return _with_key(documents).select("*", *place).join(unwanted.select(*place), ["file_path", "row_index"], "left_anti") \
+        .select(*documents.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,13 +48,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicates.find_near_duplicates(docs).filter("doc_id != component_id"))
+    """Keep one row of each group of near duplicates, the one with the smallest id."""
+    groups = near_duplicates.find_near_duplicates(_with_key(docs), doc_id="row_key")
+    return _without(docs, groups.filter("row_key != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more are passages of the benchmark."""
-    found = decontamination.find_contamination(docs, load(spark, sf_dir, "benchmark"))
+    found = decontamination.find_contamination(_with_key(docs), load(spark, sf_dir, "benchmark"), doc_id="row_key")
     return _without(docs, decontamination.count_hits(found).filter("contaminated"))
 
 
