@@ -9,6 +9,9 @@ from intentlake.functions.columns import round_half_even, safe_div, valid_probab
 from intentlake.functions.ordered import _bounds, bucket_of, running_totals
 from intentlake.operators.scores import decision
 
+AUDIENCE_TIERS = ("High Intent", "Strong Intent")
+AUDIENCE_CAPACITY = 5000
+
 
 def rank_rows(df: DataFrame, score: str, key: str, out: str = "rank", buckets: int = 64) -> DataFrame:
     """1-based unique rank by ``score`` descending, then ``key`` ascending, without a global window.
@@ -59,8 +62,8 @@ def batch_summary(rows: DataFrame, precision: float = 0.3) -> DataFrame:
         (F.col("rows") - F.col("_ids")).alias("duplicate_ids"), "missing_cells")
 
 
-def campaign_audience(tiers: DataFrame, current: DataFrame, tiers_wanted=("High Intent", "Strong Intent"),
-                      capacity: int = 5000) -> DataFrame:
+def campaign_audience(tiers: DataFrame, current: DataFrame, tiers_wanted=AUDIENCE_TIERS,
+                      capacity: int = AUDIENCE_CAPACITY) -> DataFrame:
     """Top eligible visitors in the chosen tiers, up to the campaign capacity.
 
     The top-k is a distributed take-ordered; only ``capacity`` rows reach the
@@ -74,15 +77,6 @@ def campaign_audience(tiers: DataFrame, current: DataFrame, tiers_wanted=("High
                       F.row_number().over(w).cast("int").alias("audience_rank"))
 
 
-def export_audience(audience: DataFrame, path: str, source: str, threshold_col: F.Column,
-                    filters: str, exported_at=None) -> None:
-    """Write the audience with export metadata columns."""
-    at = F.current_timestamp() if exported_at is None else F.lit(exported_at).cast("timestamp")
-    (audience.withColumns({"export_time": at, "export_source": F.lit(source),
-                           "export_threshold": threshold_col, "export_filters": F.lit(filters)})
-     .write.mode("overwrite").parquet(path))
-
-
 def enrich_audience(audience: DataFrame, rules: DataFrame, behavior: DataFrame) -> DataFrame:
     """Attach anomaly flags and behaviour tier without changing the audience rows."""
     r = rules.select("visitorid", F.col("any_flag").alias("_flag"), F.col("rule_count").alias("_rc"))

@@ -10,6 +10,7 @@ from intentlake.operators import features as ft
 from intentlake.operators import journeys
 from intentlake.plans.sql_parts import CLEAN_EVENTS, SCHEDULE, SCORING, SNAPSHOTS, with_ctes
 from intentlake.sources import events as ev
+from intentlake.sources.published import Version, new_version
 from intentlake.sources.tables import load
 from intentlake.session import cut_lineage
 
@@ -90,31 +91,27 @@ def journey_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs that publish tables
 
-def run_ingest(spark: SparkSession, base_dir: str, clean_path: str, quarantine_path: str) -> None:
-    """Write the clean event table (partitioned by event date) and its quarantine."""
+def run_ingest(spark: SparkSession, base_dir: str, path: str) -> Version:
+    """Publish the clean event table (``events``, partitioned by event date) and its ``quarantine`` as one version."""
     raw = load(spark, base_dir, "shop_events")
-    ev.write_clean_events(ev.clean_events(raw), clean_path, ev.quarantined_rows(raw), quarantine_path)
+    with new_version(spark, path) as version:
+        version.write("events", ev.by_event_date(ev.clean_events(raw)), ("event_date",))
+        version.write("quarantine", ev.quarantined_rows(raw), ("reason",))
+    return version
 
 
-def run_snapshot_build(spark: SparkSession, clean_path: str, out_path: str, summary_path: str,
-                       windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """Build, validate and publish the snapshot table partitioned by cut-off.
+def run_snapshot_build(clean: DataFrame, path: str, windows: Windows = DEFAULT_WINDOWS) -> Version:
+    """Publish the ``snapshots`` of clean events, partitioned by cut-off, and their ``summary`` as one version.
 
-    The snapshot table is written to a staging folder first; it is published
-    (and its summary written) only after every validation check passes.
+    A table that fails a validation check is never published; the error names the checks.
     """
-    clean = ev.read_clean_events(spark, clean_path)
-    staged_path = out_path.rstrip("/") + "_staging"
-    ft.training_snapshots(clean, windows=windows).write.mode("overwrite").partitionBy("snapshot_time") \
-        .parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    failed = ft.validate_snapshots(staged).filter(~F.col("passed")).collect()
-    if failed:
-        raise ValueError("snapshot validation failed: " + ", ".join(r["check"] for r in failed))
-    staged.write.mode("overwrite").partitionBy("snapshot_time").parquet(out_path)
-    published = spark.read.parquet(out_path)
-    ft.snapshot_summary(published).write.mode("overwrite").parquet(summary_path)
-    return published
+    with new_version(clean.sparkSession, path) as version:
+        snapshots = version.write("snapshots", ft.training_snapshots(clean, windows=windows), ("snapshot_time",))
+        failed = ft.validate_snapshots(snapshots).filter(~F.col("passed")).collect()
+        if failed:
+            raise ValueError("snapshot validation failed: " + ", ".join(r["check"] for r in failed))
+        version.write("summary", ft.snapshot_summary(snapshots))
+    return version
 
 
 # ---------------------------------------------------------------- DuckDB oracles

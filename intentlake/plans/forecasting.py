@@ -9,6 +9,7 @@ from intentlake.operators import forecasting as fc
 from intentlake.plans.features import clean_events
 from intentlake.plans.scoring import current_of
 from intentlake.plans.sql_parts import CLEAN_EVENTS, CURRENT_SCORES, with_ctes
+from intentlake.sources.published import Version, new_version, published_path
 
 MODELS = ("arima_111", "seasonal_trend", "boosted_trees")
 
@@ -77,32 +78,28 @@ def all_forecasts(split: DataFrame) -> DataFrame:
     return out
 
 
+def run_kpi_forecasts(spark: SparkSession, base_dir: str, path: str) -> Version:
+    """Publish one version of the tables ``daily_kpis``, ``forecasts``, ``forecast_accuracy`` and ``forecast_bands``.
+
+    A fit that fails is a status row of ``forecasts`` and never wins.
+    """
+    with new_version(spark, path) as version:
+        kpis = version.write("daily_kpis", kpis_of(spark, base_dir))
+        forecasts = version.write("forecasts", all_forecasts(fc.backtest_split(fc.long_series(kpis))))
+        accuracy = version.write("forecast_accuracy", fc.forecast_accuracy(forecasts))
+        version.write("forecast_bands", fc.forecast_bands(forecasts.filter(F.col("status") == "ok"), accuracy))
+    return version
+
+
 def kpi_forecast_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Forecast rows of all models, flagged with each series' winning model."""
-    split = split_of(spark, base_dir).cache()
-    forecasts = all_forecasts(split).cache()
-    best = fc.forecast_accuracy(forecasts).select("target_name", "model_name", "is_best")
-    rows = forecasts.filter(F.col("status") == "ok").join(best, ["target_name", "model_name"], "left")
+    """Forecast rows of all models as published, flagged with each series' winning model."""
+    version = run_kpi_forecasts(spark, base_dir, published_path(spark, "kpi-forecasts"))
+    best = version.read("forecast_accuracy").select("target_name", "model_name", "is_best")
+    rows = version.read("forecasts").filter(F.col("status") == "ok").join(best, ["target_name", "model_name"], "left")
     return rows.select("target_name", "date", "model_name", "actual_value", "predicted_value", "data_split",
                        F.coalesce("is_best", F.lit(False)).alias("is_best_model"))
 
 
-def run_kpi_forecasts(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Publish the KPI table, all forecasts (with failed fits as status rows), accuracy and bands."""
-    out = out_dir.rstrip("/")
-    kpis_of(spark, base_dir).write.mode("overwrite").parquet(f"{out}/daily_kpis")
-    kpis = spark.read.parquet(f"{out}/daily_kpis")
-    split = fc.backtest_split(fc.long_series(kpis))
-    all_forecasts(split).write.mode("overwrite").parquet(f"{out}/forecasts")
-    forecasts = spark.read.parquet(f"{out}/forecasts")
-    accuracy = fc.forecast_accuracy(forecasts)
-    accuracy.write.mode("overwrite").parquet(f"{out}/forecast_accuracy")
-    accuracy = spark.read.parquet(f"{out}/forecast_accuracy")
-    fc.forecast_bands(forecasts.filter(F.col("status") == "ok"), accuracy).write.mode("overwrite") \
-        .parquet(f"{out}/forecast_bands")
-    return accuracy
-
-
 # ---------------------------------------------------------------- DuckDB oracles
 
 KPIS = """

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from intentlake.operators import campaigns as cp
 from intentlake.operators import evaluation as evl
 from intentlake.operators import scores as sc
+from intentlake.operators.exports import export_table
 from intentlake.plans.features import clean_events
 from intentlake.plans.sql_parts import CLEAN_EVENTS, CURRENT_SCORES, SCORED_OUTCOMES, with_ctes
+from intentlake.sources.published import published_path
 from intentlake.sources.tables import load
 
 GEN = ["model_generation"]
@@ -109,7 +111,13 @@ def batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def campaign_audience(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cp.campaign_audience(tiers_of(spark, base_dir), current_of(spark, base_dir))
+    """The audience as exported for the campaign, without the export's own columns."""
+    current = current_of(spark, base_dir)
+    audience = cp.campaign_audience(tiers_of(spark, base_dir), current)
+    exported = export_table(audience, published_path(spark, "campaign-audience"), "intent_scores",
+                            current.agg(F.max("production_threshold")).scalar(),
+                            {"tiers": cp.AUDIENCE_TIERS, "capacity": cp.AUDIENCE_CAPACITY, "decision": 1})
+    return exported.select(*audience.columns)
 
 
 def threshold_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:

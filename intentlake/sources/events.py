@@ -80,20 +80,6 @@ def quarantine_report(raw: DataFrame) -> DataFrame:
             .select("reason", "rows", (F.col("rows") / F.col("all_rows")).alias("share")))
 
 
-def write_clean_events(clean: DataFrame, path: str, quarantine: DataFrame | None = None,
-                       quarantine_path: str | None = None) -> None:
-    """Write the clean table partitioned by event date (and the quarantine).
-
-    The output is a pure function of the input, and each write replaces the
-    whole table, so a rerun after a stop yields the same table. Days are kept
-    together as far as their size allows; a long one is split over several tasks.
-    """
-    (clean.withColumn("event_date", F.to_date("event_time"))
-     .hint("rebalance", F.col("event_date"))
-     .write.mode("overwrite").partitionBy("event_date").parquet(path))
-    if quarantine is not None and quarantine_path:
-        quarantine.write.mode("overwrite").partitionBy("reason").parquet(quarantine_path)
-
-
-def read_clean_events(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+def by_event_date(clean: DataFrame) -> DataFrame:
+    """Clean events with their date, dealt out for writing: a day stays together as far as its size allows."""
+    return clean.withColumn("event_date", F.to_date("event_time")).hint("rebalance", F.col("event_date"))
