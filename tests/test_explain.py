@@ -1,8 +1,10 @@
 """Explanations and correlations on inputs with constant columns and a known interaction."""
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from intentlake.operators import explain, quality
+from intentlake.operators import explain, models, quality
 
 
 class ProductModel:
@@ -35,7 +37,6 @@ def test_correlation_with_a_constant_column_is_null(spark):
 
 
 def test_linear_law_holds_far_beyond_certain_scores(spark):
-    from intentlake.operators import models
     rows = [(i, float(i % 7), float(i % 3), int(i % 7 + i % 2 > 3)) for i in range(200)]
     train = spark.createDataFrame(rows, "id long, a double, b double, converted int")
     model = models.fit_logistic(train, features=("a", "b"), reg=0.01)
@@ -50,3 +51,26 @@ def test_dependence_profile_takes_medians_per_bin(spark):
     got = {r.median_value: r.median_contribution for r in explain.dependence_profile(
         spark.createDataFrame(rows, "feature string, value double, contribution double"), bins=4).collect()}
     assert got == {0.0: 4.5, 1.0: 14.5, 2.0: 24.5, 3.0: 34.5}
+
+
+@pytest.mark.parametrize("fit", [
+    lambda t, f: models.fit_decision_tree(t, f, depth=4), lambda t, f: models.fit_random_forest(t, f, trees=7, depth=5, leaf=3),
+    lambda t, f: models.fit_boosted_trees(t, f)], ids=["tree", "forest", "boosted"])
+def test_walks_through_trees_equal_runs_of_the_model(spark, monkeypatch, fit):
+    """Contributions and interactions from tree paths are those of scoring every mix of row and reference."""
+    features = ("a", "b", "c", "d")
+    values = np.random.default_rng(4).integers(0, 9, (400, 4)).astype(float)
+    rows = [(i, *map(float, v), int(v[0] * v[1] > v[2] + 12)) for i, v in enumerate(values)]
+    train = spark.createDataFrame(rows, "id long, a double, b double, c double, d double, converted int")
+    model, reference = fit(train, features), dict(zip(features, values.mean(axis=0).tolist()))
+    some = train.limit(60)
+    walked = {(r.id, r.feature): r for r in explain.contributions(some, "id", model, reference, features).collect()}
+    paired = {(r.feature_a, r.feature_b): r for r in explain.interactions(some, "id", model, reference, features).collect()}
+    margins = {r.id: r.margin for r in model.transform(some).collect()}
+    for i, margin in margins.items():
+        assert abs(walked[i, "a"].base + sum(walked[i, f].contribution for f in features) - margin) < 1e-9
+    monkeypatch.setattr(explain, "trees_of", lambda *given: None)
+    for r in explain.contributions(some, "id", model, reference, features).collect():
+        assert abs(walked[r.id, r.feature].contribution - r.contribution) < 1e-9 and abs(walked[r.id, r.feature].base - r.base) < 1e-9
+    for r in explain.interactions(some, "id", model, reference, features).collect():
+        assert abs(paired[r.feature_a, r.feature_b].mean_abs_interaction - r.mean_abs_interaction) < 1e-9
