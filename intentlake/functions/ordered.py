@@ -9,28 +9,49 @@ sum inside each bucket. Every step is partitioned by group and bucket.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
+#: Rows of one range, about. A table that needs more than the default number of ranges gets them.
+RANGE_ROWS = 1_000_000
 
 
 def _bounds(df: DataFrame, value: str, buckets: int) -> list[float]:
-    """Up to ``buckets - 1`` distinct approximate quantiles of ``value`` (a bounded list)."""
+    """Distinct approximate quantiles of ``value`` that cut it into ``buckets`` ranges, or more if those grew too long."""
     if buckets <= 1:
         return []
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(value).cast("double"), probs, 1000).alias("q")).collect()[0]
-    values = row["q"] or []
-    return sorted({float(v) for v in values if v is not None})
+
+    def quantiles(parts: int):
+        probs = [i / parts for i in range(1, parts)]
+        return F.percentile_approx(F.col(value).cast("double"), probs, max(1000, 20 * parts)).alias("q")
+    row = df.agg(quantiles(buckets), F.count(F.lit(1)).alias("rows")).collect()[0]
+    needed = -(-row["rows"] // RANGE_ROWS)
+    if needed > buckets:
+        row = df.agg(quantiles(needed)).collect()[0]
+    return sorted({float(v) for v in row["q"] or [] if v is not None})
 
 
 def bucket_of(value: Column, bounds: list[float], descending: bool) -> Column:
-    """Index of the range bucket holding ``value``; ordered the same way as the values."""
+    """Index of the range bucket holding ``value``; ordered the same way as the values.
+
+    Many bounds are searched in two steps, so that the work for a row grows with their square root.
+    """
     if not bounds:
         return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    below = F.size(F.filter(arr, lambda b: b < value))
+
+    def count_below(values: Column) -> Column:
+        return F.size(F.filter(values, lambda b: b < value))
+    width = len(bounds) if len(bounds) <= DEFAULT_BUCKETS else math.isqrt(len(bounds)) + 1
+    groups = [bounds[i:i + width] for i in range(0, len(bounds), width)]
+    if len(groups) == 1:
+        below = count_below(F.lit(bounds))
+    else:
+        passed = count_below(F.lit([g[-1] for g in groups]))
+        below = F.when(passed == len(groups), len(bounds)).otherwise(
+            passed * width + count_below(F.get(F.array(*[F.lit(g) for g in groups]), passed)))
     return (F.lit(len(bounds)) - below) if descending else below
 
 

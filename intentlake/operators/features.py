@@ -144,7 +144,7 @@ def training_snapshots(clean: DataFrame, schedule: DataFrame | None = None,
 
 
 def scoring_features(clean: DataFrame, as_of=None, min_events: int = 2) -> DataFrame:
-    """One unlabelled feature row per visitor as of ``as_of`` (default: latest event)."""
+    """One unlabelled feature row per visitor as of ``as_of``, a time or a column of one (default: latest event)."""
     if as_of is None:
         as_of_col = clean.agg(F.max("event_time").alias("as_of")).scalar()
     else:

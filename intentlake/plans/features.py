@@ -19,12 +19,18 @@ def clean_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.clean_events(load(spark, base_dir, "shop_events"))
 
 
+def schedule_of(spark: SparkSession, base_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """The schedule only needs the first and last event time, which repeats do not change."""
+    return ft.snapshot_schedule(ev.usable_events(load(spark, base_dir, "shop_events")), windows)
+
+
 def snapshot_plan(spark: SparkSession, base_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    return ft.training_snapshots(clean_events(spark, base_dir), windows=windows)
+    return ft.training_snapshots(clean_events(spark, base_dir), schedule_of(spark, base_dir, windows), windows)
 
 
 def scoring_plan(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ft.scoring_features(clean_events(spark, base_dir))
+    latest = ev.usable_events(load(spark, base_dir, "shop_events")).agg(F.max("event_time")).scalar()
+    return ft.scoring_features(clean_events(spark, base_dir), latest)
 
 
 def snapshots_of(spark: SparkSession, base_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
@@ -56,7 +62,7 @@ def event_quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def snapshot_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training cut-offs with splits and purge gaps over the clean event span."""
-    return ft.snapshot_schedule(clean_events(spark, base_dir))
+    return schedule_of(spark, base_dir)
 
 
 def build_training_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,17 +29,21 @@ def conformed_of(spark, base_dir) -> DataFrame:
     return up.conform_uploads(load(spark, base_dir, "upload_rows"))
 
 
-def ranks_of(spark, base_dir) -> DataFrame:
-    return qa.percentile_ranks(scoring_of(spark, base_dir))
+# The scoring table takes a full pass over the raw log. Queries that need it more than once build it once and hand it on.
 
+def ranks_of(spark, base_dir, scoring: DataFrame | None = None) -> DataFrame:
+    return qa.percentile_ranks(scoring_of(spark, base_dir) if scoring is None else scoring)
 
-def rules_of(spark, base_dir) -> DataFrame:
-    return an.rule_anomalies(scoring_of(spark, base_dir), ranks_of(spark, base_dir), current_of(spark, base_dir))
 
+def rules_of(spark, base_dir, scoring: DataFrame | None = None) -> DataFrame:
+    scoring = scoring_of(spark, base_dir) if scoring is None else scoring
+    return an.rule_anomalies(scoring, ranks_of(spark, base_dir, scoring), current_of(spark, base_dir))
 
-def iso_of(spark, base_dir) -> DataFrame:
+
+def iso_of(spark, base_dir, scoring: DataFrame | None = None) -> DataFrame:
     """Isolation scores, top-2% flag and average-rank percentile per scoring visitor."""
-    feats = an.with_score(scoring_of(spark, base_dir), current_of(spark, base_dir))
+    scoring = scoring_of(spark, base_dir) if scoring is None else scoring
+    feats = an.with_score(scoring, current_of(spark, base_dir))
     z = qa.standardize(feats, ISO_INPUTS, prefix="")
     scored = cut_lineage(_iso(cut_lineage(z), "visitorid", ISO_INPUTS))
     n = scored.agg(F.count(F.lit(1)).alias("n")).scalar()
@@ -50,13 +54,15 @@ def iso_of(spark, base_dir) -> DataFrame:
         F.col("pct_iso_score").alias("iso_percentile"))
 
 
-def behavior_of_scoring(spark, base_dir) -> DataFrame:
-    return scoring_of(spark, base_dir).select("visitorid", journeys.behavior_tier().alias("behavior_tier"))
+def behavior_of_scoring(spark, base_dir, scoring: DataFrame | None = None) -> DataFrame:
+    scoring = scoring_of(spark, base_dir) if scoring is None else scoring
+    return scoring.select("visitorid", journeys.behavior_tier().alias("behavior_tier"))
 
 
 def enriched_of(spark, base_dir) -> DataFrame:
     audience = cp.campaign_audience(tiers_of(spark, base_dir), current_of(spark, base_dir))
-    return cp.enrich_audience(audience, rules_of(spark, base_dir), behavior_of_scoring(spark, base_dir))
+    scoring = scoring_of(spark, base_dir)
+    return cp.enrich_audience(audience, rules_of(spark, base_dir, scoring), behavior_of_scoring(spark, base_dir, scoring))
 
 
 # ---------------------------------------------------------------- queries
@@ -74,7 +80,8 @@ def isolation_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def anomaly_risk(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.anomaly_risk(iso_of(spark, base_dir), rules_of(spark, base_dir))
+    scoring = scoring_of(spark, base_dir)
+    return an.anomaly_risk(iso_of(spark, base_dir, scoring), rules_of(spark, base_dir, scoring))
 
 
 def anomaly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,7 +89,8 @@ def anomaly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def anomaly_review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.anomaly_review_queue(rules_of(spark, base_dir), scoring_of(spark, base_dir))
+    scoring = scoring_of(spark, base_dir)
+    return an.anomaly_review_queue(rules_of(spark, base_dir, scoring), scoring)
 
 
 def anomaly_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:

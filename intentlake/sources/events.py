@@ -32,16 +32,19 @@ def with_reason(raw: DataFrame) -> DataFrame:
     ]))
 
 
+def usable_events(raw: DataFrame) -> DataFrame:
+    """Usable events with repeats still in them: enough for time bounds, and no shuffle."""
+    return with_reason(raw).filter(F.col("reason").isNull()).withColumn("event_time", F.timestamp_millis(F.col("timestamp")))
+
+
 def clean_events(raw: DataFrame) -> DataFrame:
     """One row per distinct usable event with its UTC event time.
 
     De-duplication is a grouped aggregate on the five event columns; partial
     aggregation collapses repeats before the shuffle.
     """
-    usable = with_reason(raw).filter(F.col("reason").isNull())
-    return (usable.groupBy(*EVENT_KEY).agg(F.min("received_at").alias("received_at"))
-            .withColumn("event_time", F.timestamp_millis(F.col("timestamp")))
-            .select(*CLEAN_COLUMNS))
+    kept = usable_events(raw).groupBy(*EVENT_KEY).agg(F.min("received_at").alias("received_at"))
+    return kept.withColumn("event_time", F.timestamp_millis(F.col("timestamp"))).select(*CLEAN_COLUMNS)
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
