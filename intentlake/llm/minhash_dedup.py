@@ -35,6 +35,9 @@ CHUNKS = 10
 CHUNK_SYMBOLS = 5
 #: Shingles in a block of a group.
 BLOCK_SHINGLES = 1_000_000
+#: Size of the bitmap that tells most unneeded sets before they are sent: 8 MB, however many documents there are.
+FILTER_BITS = 1 << 26
+_BITMAP_BITS = 1 << 15
 #: An odd factor for the hash function of every symbol.
 _FACTORS = mix(np.arange(1, CHUNKS * CHUNK_SYMBOLS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -88,13 +91,26 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "key": pa.array(keys.reshape(-1)), "set_id": pa.array(np.repeat(batch["set_id"].to_numpy(), keys.shape[1]))})
 
 
-def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _marked(set_ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which the place of every given id is set."""
+    place = F.pmod("set_id", F.lit(FILTER_BITS))
+    flags = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for row in set_ids.groupBy((place / _BITMAP_BITS).cast("int").alias("part")).agg(
+            F.bitmap_construct_agg(place % _BITMAP_BITS).alias("bits")).toLocalIterator():
+        flags[row.part * _BITMAP_BITS // 8:][:len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    return flags
+
+
+def _sets(size: int, marked) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The sets of all texts whose set id is marked."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shingles, row, own in gram_sets(batch["text"], size):
                 bounds = np.searchsorted(row, np.arange(len(own) + 1))
-                yield pa.RecordBatch.from_pydict({"set_id": pa.array(own), "shingles": pa.array(
-                    [shingles[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())})
+                place = own % FILTER_BITS
+                sent = np.flatnonzero(marked.value[place >> 3] >> (place & 7) & 1)
+                yield pa.RecordBatch.from_pydict({"set_id": pa.array(own[sent]), "shingles": pa.array(
+                    [shingles[bounds[i]:bounds[i + 1]].tobytes() for i in sent], pa.binary())})
     return sets
 
 
@@ -150,7 +166,8 @@ def link_classes(texts: DataFrame, classes: DataFrame, size: int, percent: int)
         .filter("leader < last").select("key", "leader")
     groups = written(postings.join(leaders, "key").select("leader", "set_id").distinct(), "signature-groups")
     wanted = written(groups.select("set_id").distinct(), "classes-to-compare")
-    sets = written(texts.select("text").mapInArrow(_sets(size), "set_id long, shingles binary")
+    marked = texts.sparkSession.sparkContext.broadcast(_marked(wanted))
+    sets = written(texts.select("text").mapInArrow(_sets(size, marked), "set_id long, shingles binary")
                    .join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.any_value("shingles").alias("shingles")),
                    "shingle-sets")
     blocks = groups.join(classes.select("set_id", "n_shingles"), "set_id").groupBy("leader").agg(
