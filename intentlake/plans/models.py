@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import functools
+import random
 import uuid
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,7 @@ from intentlake.plans.provenance import provenance_of
 from intentlake.session import checkpoint_dir, cut_lineage
 from intentlake.sources.tables import load, table_exists
 
+FITS_AT_ONCE = 4
 LABEL = "converted"
 SPLITS = ("validation", "final_holdout")
 TRAINING_COLUMNS = (*FEATURES, LABEL, "data_split")
@@ -412,32 +417,44 @@ def ensemble_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def tune_model(spark: SparkSession, base_dir: str, draws: int = 10, folds: int = 3, seed: int = 42) -> DataFrame:
     """Random search of random-forest settings by cross-validated AP, folds assigned by visitor hash.
 
-    The best setting is fitted again on all training rows and saved.
+    The best setting is fitted again on all training rows and saved, with the threshold of the best F1 among its
+    cross-validated scores.
     """
-    import random
     rnd = random.Random(seed)
     grid = [{"trees": rnd.choice([60, 120, 200]), "depth": rnd.choice([6, 8, 12, 16]),
              "leaf": rnd.choice([10, 20, 25, 40])} for _ in range(draws)]
-    train = cut_lineage(train_of(snapshots_of(spark, base_dir)).withColumn(
-        "_fold", (F.abs(F.xxhash64("visitorid", F.lit(seed))) % folds).cast("int")))
-    rows = []
-    for i, params in enumerate(grid):
-        preds = None
-        for f in range(folds):
-            model = ml.fit_random_forest(train.filter(F.col("_fold") != f), trees=params["trees"],
-                                         depth=params["depth"], leaf=params["leaf"], seed=seed)
-            p = model.transform(train.filter(F.col("_fold") == f)).select(
-                F.lit(f).alias("fold"), "score", F.col(LABEL).alias("label"))
-            preds = p if preds is None else preds.unionByName(p)
-        ap = evl.ranking_metrics(preds, ["fold"]).agg(F.avg("average_precision")).collect()[0][0]
-        rows.append((i + 1, params["trees"], params["depth"], params["leaf"], ap))
-    best = max(rows, key=lambda r: (r[4] if r[4] is not None else -1.0, -r[0]))
-    tuned = ml.fit_random_forest(train, trees=best[1], depth=best[2], leaf=best[3], seed=seed)
-    bundles.save_bundle(spark, f"{model_store(spark)}/tuned", tuned, 0.5, bundles.INITIAL,
-                        fingerprint(train, TRAINING_COLUMNS))
-    data = [r + (r[0] == best[0],) for r in rows]
-    return spark.createDataFrame(data, "draw INT, trees INT, depth INT, leaf INT, cv_average_precision DOUBLE, "
-                                       "chosen BOOLEAN")
+    table, tuned, threshold = search_settings(train_of(snapshots_of(spark, base_dir)), grid, folds, seed)
+    bundles.save_bundle(spark, f"{model_store(spark)}/tuned", tuned, threshold, bundles.INITIAL,
+                        fingerprint(train_of(snapshots_of(spark, base_dir)), TRAINING_COLUMNS))
+    return table
+
+
+def search_settings(train: DataFrame, grid: list[dict], folds: int = 3, seed: int = 42, at_once: int = FITS_AT_ONCE):
+    """Cross-validate forests with each setting of ``grid``: their table, the best one refitted, and its threshold.
+
+    Several settings are fitted at a time, each from a thread of its own, so that the small last tasks of one fit do not
+    leave a cluster idle. The result does not depend on how many.
+    """
+    train = cut_lineage(train.withColumn("_fold", F.pmod(F.xxhash64("visitorid", F.lit(seed)), F.lit(folds)).cast("int")))
+
+    def measure(setting: dict) -> tuple[float | None, float | None]:
+        parts = []
+        for fold in range(folds):
+            model = ml.fit_random_forest(train.filter(F.col("_fold") != fold), seed=seed, **setting)
+            parts.append(model.transform(train.filter(F.col("_fold") == fold)).select(
+                F.lit(fold).alias("fold"), "score", F.col(LABEL).alias("label")))
+        scores = cut_lineage(functools.reduce(DataFrame.unionByName, parts))
+        ap = evl.ranking_metrics(scores, ["fold"]).agg(F.avg("average_precision")).first()[0]
+        chosen = evl.best_threshold(evl.threshold_sweep(scores.withColumn("all", F.lit(1)), ["all"]), ["all"]).first()
+        return ap, chosen and chosen["threshold"]
+    with ThreadPool(at_once) as pool:
+        measured = pool.map(inheritable_thread_target(train.sparkSession)(measure), grid, chunksize=1)
+    best = max(range(len(grid)), key=lambda i: (-1.0 if measured[i][0] is None else measured[i][0], -i))
+    tuned = ml.fit_random_forest(train, seed=seed, **grid[best])
+    rows = [(i + 1, s["trees"], s["depth"], s["leaf"], measured[i][0], i == best) for i, s in enumerate(grid)]
+    table = train.sparkSession.createDataFrame(
+        rows, "draw INT, trees INT, depth INT, leaf INT, cv_average_precision DOUBLE, chosen BOOLEAN")
+    return table, tuned, 0.5 if measured[best][1] is None else float(measured[best][1])
 
 
 # ---------------------------------------------------------------- explanations

@@ -134,3 +134,14 @@ def test_smote_balances_training_classes(spark):
     assert counts.get(0, 0) == counts.get(1, 0)
     assert (~out["synthetic"]).sum() == len(train)
     assert out.loc[out["synthetic"], "converted"].eq(1).all()
+
+
+def test_search_gives_the_same_table_however_many_fits_run_at_once(spark):
+    from intentlake.config import FEATURES
+    from intentlake.plans.models import search_settings
+    rows = [(i, *[float((i * (k + 3)) % 17) for k in range(len(FEATURES))], int((i * 3 % 17 > 8) != (i * 4 % 17 > 8))) for i in range(300)]
+    train = spark.createDataFrame(rows, "visitorid long, " + ", ".join(f"{c} double" for c in FEATURES) + ", converted int")
+    grid = [{"trees": 2, "depth": d, "leaf": 5} for d in (1, 4)]
+    one, several = (search_settings(train, grid, folds=2, at_once=n) for n in (1, 2))
+    assert one[0].collect() == several[0].collect() and one[2] == several[2]
+    assert [r.chosen for r in one[0].orderBy("draw").collect()] == [False, True] and 0 < one[2] < 1
