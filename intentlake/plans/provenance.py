@@ -31,7 +31,10 @@ def ledger_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monitoring_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One long (metric, label, value) table of model, population, score, anomaly, forecast, KPI and log figures."""
+    """One long (metric, label, value) table of model, population, score, anomaly, forecast, KPI, log and drift figures.
+
+    Labels name what a figure is about: a model generation, feature, rule, KPI or kind of log row.
+    """
     from intentlake.plans import forecasting, monitoring, quality, scoring
     parts = []
 
@@ -52,8 +55,10 @@ def monitoring_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     logs = monitoring.prediction_log_stats(spark, base_dir).groupBy("prediction_type").agg(
         F.sum("rows").alias("rows"), F.sum("errors").alias("errors"))
     add(logs, ["rows", "errors"], F.col("prediction_type"))
-    drift = quality.drift_status(spark, base_dir)
-    add(drift, ["drifted_count", "max_feature_psi", "score_psi"], F.col("level"))
+    add(scoring.ranking_metrics(spark, base_dir), ["positives", "average_precision", "roc_auc"], F.col("model_generation"))
+    add(scoring.confusion_report(spark, base_dir), ["precision", "recall", "f1"], F.col("model_generation"))
+    add(quality.feature_drift(spark, base_dir), ["psi"], F.col("feature"))
+    add(scoring.score_psi(spark, base_dir), ["psi"], F.lit("score"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
