@@ -153,10 +153,11 @@ def dataset_quality(df: DataFrame, key: str = "visitorid", total: str = "total_e
         F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("distinct_ids"),
         F.sum(missing).cast("bigint").alias("missing_cells"), F.sum(total).cast("bigint").alias("total_events_sum"),
         F.avg(total).alias("mean_total_events"),
-        *[F.count_distinct(c).alias(f"_d_{c}") for c in cols])
+        *[(F.min(c) == F.max(c)).alias(f"_same_{c}") for c in cols])
     distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("n")).scalar()
-    constant = sum((F.col(f"_d_{c}") == 1).cast("int") for c in cols)
-    empty = sum((F.col(f"_d_{c}") == 0).cast("int") for c in cols)
+    # Without a value there is no smallest one, and the comparison is null.
+    constant = sum(F.coalesce(F.col(f"_same_{c}"), F.lit(False)).cast("int") for c in cols)
+    empty = sum(F.col(f"_same_{c}").isNull().cast("int") for c in cols)
     return agg.select(
         "rows", "distinct_ids", (F.col("rows") - F.col("distinct_ids")).alias("duplicate_ids"), "missing_cells",
         safe_div("missing_cells", F.col("rows") * n_cols).alias("missing_rate"), "total_events_sum",
