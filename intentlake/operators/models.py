@@ -133,12 +133,16 @@ def pipeline_model(name: str, features, params: dict, model: PipelineModel, vect
     return FittedModel(name, tuple(features), apply, "pipeline", params, spark_model=model)
 
 
-def fit_logistic(train, features=FEATURES, label="converted", max_iter=1000, reg=0.0, weighted=True) -> FittedModel:
-    """Logistic regression on scaled features, with balanced class weights unless ``weighted`` is off."""
+def fit_logistic(train, features=FEATURES, label="converted", max_iter=1000, reg=0.0, weighted=True,
+                 scaled=True) -> FittedModel:
+    """Logistic regression with balanced class weights unless ``weighted`` is off.
+
+    Features are scaled by the figures of ``train``; turn ``scaled`` off for features that are scaled already.
+    """
     weight = {"weightCol": "weight"} if weighted else {}
     return _mllib("logistic_regression", lambda v: LogisticRegression(
         featuresCol=v, labelCol=label, maxIter=max_iter, regParam=reg, standardization=False, **weight),
-        train, features, label, scaled=True, weighted=weighted, margin_from_raw=1.0)
+        train, features, label, scaled=scaled, weighted=weighted, margin_from_raw=1.0)
 
 
 def fit_decision_tree(train, features=FEATURES, label="converted", depth=10, leaf=30, seed=42) -> FittedModel:
@@ -154,15 +158,16 @@ def fit_random_forest(train, features=FEATURES, label="converted", trees=120, de
         minInstancesPerNode=leaf, bootstrap=bootstrap, seed=seed), train, features, label, scaled=False, weighted=True)
 
 
-# Boosted-tree presets: rounds, learning rate, depth, row subsample.
-BOOSTED_PRESETS = {"classic": (80, 0.06, 3, 0.75), "histogram": (150, 0.08, 5, 1.0), "tuned": (350, 0.05, 5, 0.85)}
+# Boosted-tree presets: rounds, learning rate, depth, share of rows for each tree, share of features for each split.
+BOOSTED_PRESETS = {"classic": (80, 0.06, 3, 0.75, 1.0), "histogram": (150, 0.08, 5, 1.0, 1.0),
+                   "tuned": (350, 0.05, 5, 0.85, 0.85)}
 
 
 def fit_boosted_trees(train, features=FEATURES, label="converted", preset="classic", seed=42) -> FittedModel:
-    rounds, rate, depth, sub = BOOSTED_PRESETS[preset]
+    rounds, rate, depth, sub, columns = BOOSTED_PRESETS[preset]
     return _mllib(f"boosted_trees_{preset}", lambda v: GBTClassifier(
         featuresCol=v, labelCol=label, weightCol="weight", maxIter=rounds, stepSize=rate, maxDepth=depth,
-        subsamplingRate=sub, seed=seed), train, features, label, scaled=False, weighted=True, margin_from_raw=2.0)
+        subsamplingRate=sub, featureSubsetStrategy=str(columns), seed=seed), train, features, label, scaled=False, weighted=True, margin_from_raw=2.0)
 
 
 def _class_moments(train: DataFrame, features, label: str):
@@ -184,7 +189,8 @@ def _class_moments(train: DataFrame, features, label: str):
     return out
 
 
-def _standardize_stats(train: DataFrame, features):
+def scaling_figures(train: DataFrame, features):
+    """Mean and population deviation of each feature; a constant one has deviation 1."""
     r = train.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(features)],
                   *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(features)]).collect()[0]
     mean = np.array([r[f"m{i}"] or 0.0 for i in range(len(features))])
@@ -217,7 +223,7 @@ def _quadratic_score(x_cols, means, precisions, logdets, priors) -> Column:
 
 def fit_discriminant(train, features=FEATURES, label="converted", kind="lda", reg=0.05) -> FittedModel:
     """Linear (pooled covariance) or quadratic (per-class, regularised) discriminant analysis."""
-    mean, std = _standardize_stats(train, features)
+    mean, std = scaling_figures(train, features)
     cols = [f"_s{i}" for i in range(len(features))]
     st = _scaled(train, features, mean, std)
     mom = _class_moments(st, cols, label)
@@ -356,7 +362,7 @@ def fit_knn(train, features=FEATURES, label="converted", k=25) -> FittedModel:
     until k rows are covered; a vector that straddles the k-th row
     contributes only the rows still needed, at its positive share.
     """
-    mean, std = _standardize_stats(train, features)
+    mean, std = scaling_figures(train, features)
     cols = [f"_s{i}" for i in range(len(features))]
     members = cut_lineage(_scaled(train, features, mean, std).groupBy(*cols).agg(
         F.count(F.lit(1)).alias("_w"), F.sum(F.col(label).cast("double")).alias("_wy"))

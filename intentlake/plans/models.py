@@ -71,18 +71,23 @@ def smote_oversample(spark: SparkSession, base_dir: str) -> DataFrame:
 def compare_balancing(snaps: DataFrame, oversampled: str) -> DataFrame:
     """Logistic regression fitted plainly, with class weights and on oversampled rows, measured on validation rows.
 
-    The oversampled training table is written to the path ``oversampled``. A treatment that cannot be fitted has no
+    All three see features scaled by the original train rows. The oversampled training table is written to the path
+    ``oversampled``. A treatment that cannot be fitted has no
     metrics and the row counts of the plain one.
     """
     train, valid = train_of(snaps), snaps.filter(F.col("data_split") == "validation")
     balancing.oversample(train, LABEL).write.parquet(oversampled)
     rows = {"plain": train, "weighted": train, "smote": snaps.sparkSession.read.parquet(oversampled)}
+    figures = dict(zip(FEATURES, zip(*ml.scaling_figures(train, FEATURES))))
+
+    def scaled(df: DataFrame) -> DataFrame:
+        return df.withColumns({c: (F.col(c) - float(mean)) / float(deviation) for c, (mean, deviation) in figures.items()})
     sizes, preds = None, valid.select(F.lit(None).cast("string").alias("treatment"), F.lit(0.0).alias("score"),
                                       F.col(LABEL).alias("label")).limit(0)
     for treatment, fitted_on in rows.items():
         try:
-            model = ml.fit_logistic(fitted_on, weighted=treatment == "weighted")
-            preds = preds.unionByName(cut_lineage(model.transform(valid).select(
+            model = ml.fit_logistic(scaled(fitted_on), weighted=treatment == "weighted", scaled=False)
+            preds = preds.unionByName(cut_lineage(model.transform(scaled(valid)).select(
                 F.lit(treatment).alias("treatment"), "score", F.col(LABEL).alias("label"))))
         except Exception:  # reported as a row without metrics
             fitted_on = train

@@ -145,3 +145,17 @@ def test_search_gives_the_same_table_however_many_fits_run_at_once(spark):
     one, several = (search_settings(train, grid, folds=2, at_once=n) for n in (1, 2))
     assert one[0].collect() == several[0].collect() and one[2] == several[2]
     assert [r.chosen for r in one[0].orderBy("draw").collect()] == [False, True] and 0 < one[2] < 1
+
+
+def test_every_boosted_preset_samples_features_as_declared(spark, monkeypatch):
+    from intentlake.operators import models
+    rows = [(i, float(i % 7), float(i % 5), int(i % 7 > i % 5)) for i in range(300)]
+    train = spark.createDataFrame(rows, "id long, a double, b double, converted int")
+    short = {name: (3, *preset[1:]) for name, preset in models.BOOSTED_PRESETS.items()}
+    monkeypatch.setattr(models, "BOOSTED_PRESETS", short)
+    for name, preset in short.items():
+        model = models.fit_boosted_trees(train, ("a", "b"), preset=name)
+        learner = model.spark_model.stages[-1]
+        assert float(learner.getFeatureSubsetStrategy()) == preset[4] and learner.getSubsamplingRate() == preset[3]
+        scored = model.transform(train).groupBy("converted").avg("score").collect()
+        assert dict(map(tuple, scored))[1] > dict(map(tuple, scored))[0]
