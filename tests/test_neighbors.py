@@ -81,3 +81,20 @@ def test_a_value_held_by_most_points_gets_a_cell_of_its_own():
     tree, _, _ = _grow_kd(x, 50, 16)
     cell = _leaf_of(x, tree)
     assert len(set(cell[40:])) == 1 and not set(cell[:40]) & set(cell[40:])
+
+
+def test_components_that_lie_close_meet_without_asking_most_cells(spark, monkeypatch):
+    from intentlake.operators import neighbors
+
+    asked, ask = [], neighbors.KdCells.requests
+
+    def counted(cells, queries):
+        found = ask(cells, queries)
+        asked.append(found.count())
+        return found
+    monkeypatch.setattr(neighbors.KdCells, "requests", counted)
+    points = np.random.default_rng(3).random((3000, 2))
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(points)], "k long, x double, y double")
+    _, flagged, _, nodes, _ = neighbors.density_clusters(df, "k", ["x", "y"], 0.4, 5, leaf_rows=24)
+    assert flagged.count() == 3000 and nodes.count() == 1
+    assert sum(asked) < 20_000  # 128 cells or more; asking for all of them within 0.4 would take over 40,000 requests
