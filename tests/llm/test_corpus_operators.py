@@ -215,3 +215,25 @@ def test_copies_of_toxic_examples_are_found_whatever_their_words(spark):
     index = toxicity.build_index(spark.createDataFrame(rows, "id long, label int, text string"))
     got = toxicity.score_toxicity(documents(spark, [rare.replace("go", "now"), sentence(902, 40)]), index).orderBy("doc_id").collect()
     assert got[0].evidence[0] == 900 and got[0].score > 0.7 > got[1].score
+
+
+def test_span_judge_is_fitted_on_every_look(spark, monkeypatch):
+    """The numbers are made up: one text for each number of digits in the first and in the last group."""
+    seen = []
+
+    class Recorder:
+        def __init__(self, **_):
+            pass
+
+        def fit(self, rows):
+            seen.append(rows.agg({"times": "sum"}).first()[0])
+            raise StopIteration
+    monkeypatch.setattr(personal_data, "GBTClassifier", Recorder)
+    texts = spark.range(300 * 200).selectExpr(
+        "concat('no ', repeat('1', int(id / 200) + 20), ' ', repeat('2', int(id % 200) + 1)) AS text").union(
+        spark.range(20).selectExpr("concat('call +49 30 12345', id) AS text"))
+    try:
+        personal_data.train_span_judge(texts)
+    except StopIteration:
+        pass
+    assert seen == [texts.where("pmod(xxhash64(text), 2) = 0").count()]
