@@ -159,3 +159,11 @@ def test_every_boosted_preset_samples_features_as_declared(spark, monkeypatch):
         assert float(learner.getFeatureSubsetStrategy()) == preset[4] and learner.getSubsamplingRate() == preset[3]
         scored = model.transform(train).groupBy("converted").avg("score").collect()
         assert dict(map(tuple, scored))[1] > dict(map(tuple, scored))[0]
+
+
+def test_training_rows_fill_all_cores_alike(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(1000)
+    assert [ml.spread_evenly(rows.repartition(n)).rdd.getNumPartitions() for n in (2, cores, cores + 1, 2 * cores + 3)] == [
+        2, cores, cores, 2 * cores]
+    assert ml.spread_evenly(rows.repartition(cores + 1)).distinct().count() == 1000
