@@ -98,3 +98,20 @@ def test_components_that_lie_close_meet_without_asking_most_cells(spark, monkeyp
     _, flagged, _, nodes, _ = neighbors.density_clusters(df, "k", ["x", "y"], 0.4, 5, leaf_rows=24)
     assert flagged.count() == 3000 and nodes.count() == 1
     assert sum(asked) < 20_000  # 128 cells or more; asking for all of them within 0.4 would take over 40,000 requests
+
+
+def test_queries_skip_cells_whose_rows_are_far(spark, monkeypatch):
+    from intentlake.operators import neighbors
+
+    x = np.concatenate([np.linspace(0, 1, 40), np.linspace(100, 101, 40)])
+    points = spark.createDataFrame(pd.DataFrame({"vid": np.arange(80), "a": x}))
+    asked, ask = [], neighbors.KdCells.requests
+
+    def counted(cells, queries):
+        asks = ask(cells, queries)
+        asked.append(asks.count())
+        return asks
+    monkeypatch.setattr(neighbors.KdCells, "requests", counted)
+    edges = neighbors.knn_edges(points, "vid", ["a"], 3, leaf_rows=40)
+    assert edges.count() == 240 and edges.agg({"distance": "max"}).first()[0] < 1
+    assert asked == [0]
