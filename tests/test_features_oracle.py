@@ -2,6 +2,7 @@
 
 import pytest
 
+from intentlake.operators import features as ft
 from intentlake.plans import features as q
 from tests.oracle import assert_matches
 
@@ -24,3 +25,14 @@ def test_matches_oracle(spark, request, folder, fn, sql, key):
     base = request.getfixturevalue(folder)
     n = assert_matches(fn(spark, base), sql, base, key=key)
     assert n > 0
+
+
+def test_event_pairs_are_dealt_to_as_many_tasks_as_they_need(spark, sf001, monkeypatch, capsys):
+    wanted = q.build_training_snapshots(spark, sf001).collect()
+    monkeypatch.setattr(ft, "TASK_PAIRS", 1000)
+    events = q.load(spark, sf001, "shop_events").count()
+    snapshots = q.build_training_snapshots(spark, sf001)
+    snapshots.explain()
+    tasks = -(-events * 5 // 1000)
+    assert tasks > spark.sparkContext.defaultParallelism and f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted(snapshots.collect()) == sorted(wanted)
