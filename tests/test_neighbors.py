@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from intentlake.operators.neighbors import knn_edges, knn_rows, radius_edges
+from intentlake.operators.neighbors import components, knn_edges, knn_rows, radius_edges
 
 
 def _points(n=400, seed=0):
@@ -115,3 +115,12 @@ def test_queries_skip_cells_whose_rows_are_far(spark, monkeypatch):
     edges = neighbors.knn_edges(points, "vid", ["a"], 3, leaf_rows=40)
     assert edges.count() == 240 and edges.agg({"distance": "max"}).first()[0] < 1
     assert asked == [0]
+
+
+def test_estimated_size_stays_true_over_many_rounds(spark, capsys):
+    links = spark.range(1, 200).selectExpr("inline(array(struct(id AS src, id - 1 AS dst), struct(id - 1 AS src, id AS dst)))")
+    labels = components(spark.range(200), links)
+    assert labels.filter("label = 0").count() == 200
+    labels.explain("cost")
+    shown = capsys.readouterr().out
+    assert "sizeInBytes=" in shown and "E+" not in shown  # sizes beyond exabytes are shown with an exponent
