@@ -1,5 +1,6 @@
 """Saved models, score files with manifests, and the jobs that score with them."""
 
+import dataclasses
 import json
 
 import numpy as np
@@ -139,3 +140,19 @@ def test_balancing_treatments_are_measured_on_validation_rows(spark, snaps, scra
     assert (got["validation_rows"] == 300).all() and got.loc["plain", "train_rows"] == 300
     assert got.loc["smote", "train_rows"] == 2 * got.loc["smote", "train_positives"]
     assert got["average_precision"].between(0.5, 1).all()
+
+
+def test_the_champion_scores_each_evaluated_row_once(spark, snaps, scratch_dir):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("double")
+    def counted(score: pd.Series) -> pd.Series:
+        scored.add(len(score))
+        return score
+
+    def fit(rows):
+        model = ml.fit_gaussian_nb(rows)
+        return dataclasses.replace(model, apply=lambda df: model.transform(df).withColumn(
+            "score", counted.asNondeterministic()("score")))
+    assert plans.train_champion(snaps, scratch_dir, {"gaussian_nb": fit}).count() == 2
+    assert scored.value == 900  # validation rows for the comparison, then validation and holdout rows for the metrics
